@@ -2,28 +2,25 @@
 
 Spark's ``median``/``percentile`` keep every distinct value of a group in one
 aggregation buffer, so one very large group (a national month, a dominant
-department) must fit in a single task.  ``exact_median`` instead selects the
-two middle ranks of each group by successive histogram refinement, the
-distributed form of a radix select:
+department) must fit in a single task.  ``median_stats`` instead selects the
+two middle ranks of each group by histogram refinement, the distributed form
+of a radix select:
 
-0. collapse equal values: one row per (group, value) with its multiplicity,
+1. collapse equal values: one row per (group, value) with its multiplicity,
    aggregated partially before the shuffle, so a value repeated in a third of
    all rows costs one row per partition;
-1. bucket every value on a log scale (``COARSE_STEPS`` buckets per octave),
-   count per (group, bucket) and find, with a running sum over the buckets of
-   each group, the bucket holding each middle rank;
-2. split each target bucket linearly into ``FINE_BUCKETS`` sub-buckets and
-   find the sub-bucket holding the rank in the same way;
-3. order the distinct values of each target sub-bucket and pick the value at
-   the rank.
-
-Every bucket function is monotone in the value, so ranks carry over between
-rounds.  A step only holds, per group, the buckets actually used (at most a few
-thousand for prices), and the last step holds the distinct values of one
-sub-bucket, whose width is about 4e-8 of a value.  Targets whose bucket holds a
-single distinct value are resolved early.  The joins of later rounds use small
-target tables, which adaptive execution broadcasts when their measured size
-allows and shuffles otherwise.
+2. bucket the values on a log scale (``COARSE_STEPS`` buckets per octave),
+   count per (group, bucket), and find with running sums over the buckets of
+   each group the bucket holding each middle rank.  A group holds at most the
+   buckets it uses: about ``COARSE_STEPS`` per octave of its value range;
+3. order the distinct values of each target bucket and pick the value at the
+   rank.  A bucket spans about 1/6000 of a value, so it holds a small share of
+   a large group; a bucket holding one distinct value is resolved in step 2.
+
+The bucket function is monotone in the value, so a rank in the histogram is a
+rank among the values.  The join of step 3 takes at most two buckets per
+group; adaptive execution broadcasts that side when its measured size allows
+and shuffles otherwise.
 
 Group keys must not be null.
 """
@@ -35,77 +32,98 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-COARSE_STEPS = 256
-FINE_BUCKETS = 1 << 16
+COARSE_STEPS = 4096
 APPROX_ACCURACY = 10000
 
-_V, _N, _B1, _B2, _LO, _HI, _C, _CUM = "_v", "_n", "_b1", "_b2", "_lo", "_hi", "_c", "_cum"
-_WHICH, _RANK = "_which", "_rank"
+_V, _C, _B, _LO, _HI, _S = "_v", "_c", "_b", "_lo", "_hi", "_s"
+_N, _CUM, _SUM = "_n", "_cum", "_sum"
+_R0, _R1 = "_r0", "_r1"
 
 
-def _coarse_bucket(v) -> F.Column:
-    """Monotone log-scale bucket of a finite value: negatives, zero, positives."""
+def value_bucket(v: F.Column) -> F.Column:
+    """Monotone log-scale bucket of a finite value: negatives < zero < positives."""
     steps = F.lit(float(COARSE_STEPS))
-    positive = F.floor(F.log2(v) * steps) + F.lit(4_000_000)
-    negative = -F.floor(F.log2(-v) * steps)
-    return F.when(v > 0, positive).when(v == 0, F.lit(2_000_000)).otherwise(negative).cast("long")
+    positive = F.floor(F.log2(v) * steps) + F.lit(10_000_000)
+    negative = -F.floor(F.log2(-v) * steps) - F.lit(10_000_000)
+    return F.when(v > 0, positive).when(v == 0, F.lit(0)).otherwise(negative).cast("long")
 
 
-def _fine_bucket(v, lo, hi) -> F.Column:
-    """Monotone linear sub-bucket of a value inside [lo, hi]."""
-    raw = F.floor((v - lo) / (hi - lo) * F.lit(float(FINE_BUCKETS)))
-    return F.least(F.greatest(raw, F.lit(0)), F.lit(FINE_BUCKETS - 1)).cast("long")
+def _local_rank(rank: F.Column, before: F.Column, count: F.Column) -> F.Column:
+    """Rank made local to a bucket, or null when the bucket does not hold it."""
+    return F.when((before < rank) & (rank <= before + count), rank - before)
 
 
-def _locate(hist: DataFrame, part: list[str], order: str, targets: DataFrame, extra: list[str]) -> DataFrame:
-    """Join running counts of ``hist`` to the ranks in ``targets`` and keep the
-    histogram row that holds each rank, with the rank made local to it."""
-    w = Window.partitionBy(*part).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum = hist.withColumn(_CUM, F.sum(_C).over(w))
-    hit = cum.join(targets, part).where((F.col(_CUM) - F.col(_C) < F.col(_RANK)) & (F.col(_RANK) <= F.col(_CUM)))
-    return hit.select(*part, *extra, order, _LO, _HI, _WHICH, (F.col(_RANK) - (F.col(_CUM) - F.col(_C))).alias(_RANK))
-
-
-def exact_median(df: DataFrame, keys: Sequence[str], value: str, alias: str = "median") -> DataFrame:
-    """Exact median of ``value`` per group of ``keys``: the middle value, or the
-    midpoint of the two middle values for an even count.  Nulls and NaN are
-    ignored; groups without a value are absent from the result."""
+def median_stats(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Per group of ``keys``: value count ``n``, mean ``mean`` and exact median
+    ``median`` of ``value`` (the middle value, or the midpoint of the two middle
+    values for an even count).  Nulls and NaN are ignored; groups without a
+    value are absent."""
     k = list(keys)
     vals = df.select(*k, F.col(value).cast("double").alias(_V)).where(F.col(_V).isNotNull() & ~F.isnan(_V))
-    distinct = vals.groupBy(*k, _V).agg(F.count(F.lit(1)).alias(_C)).withColumn(_B1, _coarse_bucket(F.col(_V)))
+    distinct = vals.groupBy(*k, _V).agg(F.count(F.lit(1)).alias(_C)).withColumn(_B, value_bucket(F.col(_V)))
 
-    # Round 1: coarse histogram, group size and the two middle ranks.
-    hist1 = distinct.groupBy(*k, _B1).agg(F.sum(_C).alias(_C), F.min(_V).alias(_LO), F.max(_V).alias(_HI))
-    sizes = hist1.groupBy(*k).agg(F.sum(_C).alias(_N))
-    ranks = sizes.select(
+    hist = distinct.groupBy(*k, _B).agg(
+        F.sum(_C).alias(_C),
+        F.min(_V).alias(_LO),
+        F.max(_V).alias(_HI),
+        F.sum(F.col(_V) * F.col(_C)).alias(_S),
+    )
+    group = Window.partitionBy(*k)
+    running = group.orderBy(_B).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    hist = (
+        hist.withColumn(_N, F.sum(_C).over(group))
+        .withColumn(_SUM, F.sum(_S).over(group))
+        .withColumn(_CUM, F.sum(_C).over(running))
+    )
+    before = F.col(_CUM) - F.col(_C)
+    hist = hist.select(
         *k,
-        F.posexplode(F.array(F.expr(f"({_N} + 1) div 2"), F.expr(f"{_N} div 2 + 1"))).alias(_WHICH, _RANK),
+        _B,
+        _LO,
+        _HI,
+        _N,
+        _SUM,
+        _local_rank(F.expr(f"({_N} + 1) div 2"), before, F.col(_C)).alias(_R0),
+        _local_rank(F.expr(f"{_N} div 2 + 1"), before, F.col(_C)).alias(_R1),
     )
-    t1 = _locate(hist1, k, _B1, ranks, [])
-    done1 = t1.where(F.col(_LO) == F.col(_HI)).select(*k, _WHICH, F.col(_LO).alias(_V))
-    open1 = t1.where(F.col(_LO) < F.col(_HI))
-
-    # Round 2: linear sub-buckets inside each open target bucket.
-    bounds1 = open1.select(*k, _B1, _LO, _HI).distinct()
-    rows2 = distinct.join(bounds1, k + [_B1]).withColumn(_B2, _fine_bucket(F.col(_V), F.col(_LO), F.col(_HI)))
-    hist2 = rows2.groupBy(*k, _B1, _B2).agg(F.sum(_C).alias(_C), F.min(_V).alias(_LO), F.max(_V).alias(_HI))
-    t2 = _locate(hist2, k + [_B1], _B2, open1.select(*k, _B1, _WHICH, _RANK), [])
-    done2 = t2.where(F.col(_LO) == F.col(_HI)).select(*k, _WHICH, F.col(_LO).alias(_V))
-    open2 = t2.where(F.col(_LO) < F.col(_HI))
-
-    # Round 3: the distinct values of each open sub-bucket, in order.
-    cells = open2.select(*k, _B1, _B2).distinct()
-    rows3 = rows2.select(*k, _B1, _B2, _V, _C).join(cells, k + [_B1, _B2])
-    w3 = Window.partitionBy(*k, _B1, _B2).orderBy(_V).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum3 = rows3.withColumn(_CUM, F.sum(_C).over(w3))
-    done3 = (
-        cum3.join(open2.select(*k, _B1, _B2, _WHICH, _RANK), k + [_B1, _B2])
-        .where((F.col(_CUM) - F.col(_C) < F.col(_RANK)) & (F.col(_RANK) <= F.col(_CUM)))
-        .select(*k, _WHICH, _V)
+    targets = hist.where(F.col(_R0).isNotNull() | F.col(_R1).isNotNull())
+
+    # Buckets with a single distinct value answer their ranks directly.
+    single = targets.where(F.col(_LO) == F.col(_HI)).select(
+        *k,
+        _N,
+        _SUM,
+        F.when(F.col(_R0).isNotNull(), F.col(_LO)).alias("_v0"),
+        F.when(F.col(_R1).isNotNull(), F.col(_LO)).alias("_v1"),
     )
+    # Other target buckets: order their distinct values and pick by rank.
+    wide = targets.where(F.col(_LO) < F.col(_HI)).select(*k, _B, _N, _SUM, _R0, _R1)
+    inside = distinct.join(wide, k + [_B])
+    ordered = Window.partitionBy(*k, _B).orderBy(_V).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    inside = inside.withColumn(_CUM, F.sum(_C).over(ordered))
+    before_v = F.col(_CUM) - F.col(_C)
+    picked = inside.select(
+        *k,
+        _N,
+        _SUM,
+        F.when(_local_rank(F.col(_R0), before_v, F.col(_C)).isNotNull(), F.col(_V)).alias("_v0"),
+        F.when(_local_rank(F.col(_R1), before_v, F.col(_C)).isNotNull(), F.col(_V)).alias("_v1"),
+    ).where(F.col("_v0").isNotNull() | F.col("_v1").isNotNull())
+
+    middle = single.unionByName(picked).groupBy(*k).agg(
+        F.max(_N).alias(_N), F.max(_SUM).alias(_SUM), F.max("_v0").alias("_v0"), F.max("_v1").alias("_v1")
+    )
+    return middle.select(
+        *k,
+        F.col(_N).alias("n"),
+        (F.col(_SUM) / F.col(_N)).alias("mean"),
+        ((F.col("_v0") + F.col("_v1")) / F.lit(2.0)).alias("median"),
+    )
+
 
-    picked = done1.unionByName(done2).unionByName(done3)
-    return picked.groupBy(*k).agg(((F.min(_V) + F.max(_V)) / F.lit(2.0)).alias(alias))
+def exact_median(df: DataFrame, keys: Sequence[str], value: str, alias: str = "median") -> DataFrame:
+    """Exact median of ``value`` per group of ``keys`` (see ``median_stats``)."""
+    return median_stats(df, keys, value).select(*keys, F.col("median").alias(alias))
 
 
 def approx_median(value: str, accuracy: int = APPROX_ACCURACY) -> F.Column:

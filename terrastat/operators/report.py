@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from terrastat.functions import period_label
 from terrastat.operators import sales as S
 from terrastat.operators.stats import STAT_KEY, level_statistics
+from terrastat.session import materialize
 from terrastat.schema import (
     GEO_LEVELS,
     LEVEL_RANK,
@@ -73,10 +74,12 @@ def monthly_report(
     """The monthly report over every file year of ``transfers`` in one plan.
 
     ``strict`` leaves out of prices every sale with two or more type codes;
-    ``approximate`` uses bounded-sketch medians instead of exact ones.
+    ``approximate`` uses bounded-sketch medians instead of exact ones.  The
+    priced sales feed four levels and the median's passes, so they are
+    written once to the checkpoint folder when one is configured.
     """
     sales = S.sale_rows(transfers, natures, order_col)
-    priced = S.priced_sales(sales, strict=strict)
+    priced = materialize(S.priced_sales(sales, strict=strict))
     stats = level_statistics(sales, priced, transfer_years(transfers), levels, True, tuple(types), approximate)
     return report_from_stats(stats)
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from terrastat.functions import in_report_period, round_half_even
-from terrastat.operators.median import approx_median, exact_median
+from terrastat.operators.median import approx_median, median_stats
 from terrastat.schema import GEO_LEVELS, NATION, REPORTED_TYPES
 
 STAT_KEY = ["echelle_geo", "code_geo", "source_year", "month", "code_type_local"]
@@ -68,8 +68,19 @@ def expand_levels(
     return exploded.where(F.col("code_geo").isNotNull()).select(*STAT_KEY, measure, "_w")
 
 
-def count_rows(sales: DataFrame, levels=GEO_LEVELS, national: bool = True, types=REPORTED_TYPES) -> DataFrame:
-    """Sale rows per level key: rows with a price below the nation, all rows at the nation."""
+def count_rows(
+    sales: DataFrame,
+    levels=GEO_LEVELS,
+    national: bool = True,
+    types=REPORTED_TYPES,
+    years: DataFrame | None = None,
+) -> DataFrame:
+    """Sale rows per level key: rows with a price below the nation, all rows at the nation.
+
+    With ``years``, every national (file year, month, type) gets a row, with a
+    count of 0 when it has no sale row: the month spine is added to the
+    aggregated rows instead of being joined afterwards.
+    """
     rows = expand_levels(
         sales,
         "valeur_fonciere",
@@ -79,6 +90,17 @@ def count_rows(sales: DataFrame, levels=GEO_LEVELS, national: bool = True, types
         local_flag=F.col("valeur_fonciere").isNotNull(),
         national_flag=F.lit(True),
     )
+    if national and years is not None:
+        spine = month_spine(years, types).select(
+            F.lit(NATION[0]).alias("echelle_geo"),
+            F.lit(NATION[1]).alias("code_geo"),
+            "source_year",
+            "month",
+            "code_type_local",
+            F.lit(None).cast("double").alias("valeur_fonciere"),
+            F.lit(False).alias("_w"),
+        )
+        rows = rows.unionByName(spine)
     return rows.groupBy(*STAT_KEY).agg(F.count_if(F.col("_w")).alias("nb_ventes"))
 
 
@@ -98,9 +120,9 @@ def price_stats(
             F.count(F.lit(1)).alias("n_priced"),
         )
     else:
-        means = rows.groupBy(*STAT_KEY).agg(F.avg("prix_m2").alias("_mean"), F.count(F.lit(1)).alias("n_priced"))
-        medians = exact_median(rows, STAT_KEY, "prix_m2", alias="_median")
-        agg = means.join(medians, STAT_KEY, "left")
+        agg = median_stats(rows, STAT_KEY, "prix_m2").select(
+            *STAT_KEY, F.col("n").alias("n_priced"), F.col("mean").alias("_mean"), F.col("median").alias("_median")
+        )
     return agg.select(
         *STAT_KEY,
         "n_priced",
@@ -132,25 +154,9 @@ def level_statistics(
     Local rows exist where the level key has at least one counted row; national
     rows exist for every month of every file year in ``years``.
     """
-    counts = count_rows(sales, levels, national, types)
+    counts = count_rows(sales, levels, national, types, years)
     prices = price_stats(priced, levels, national, types, approximate)
-    stats = counts.join(prices, STAT_KEY, "left")
-    if not national:
-        return stats.select(*LONG_COLUMNS)
-    local = stats.where(F.col("echelle_geo") != NATION[0])
-    nation = stats.where(F.col("echelle_geo") == NATION[0]).drop("echelle_geo", "code_geo")
-    spine = month_spine(years, types)
-    nation = spine.join(nation, ["source_year", "month", "code_type_local"], "left").select(
-        F.lit(NATION[0]).alias("echelle_geo"),
-        F.lit(NATION[1]).alias("code_geo"),
-        "source_year",
-        "month",
-        "code_type_local",
-        F.coalesce(F.col("nb_ventes"), F.lit(0)).cast("long").alias("nb_ventes"),
-        "moy_prix_m2",
-        "med_prix_m2",
-    )
-    return local.select(*LONG_COLUMNS).unionByName(nation)
+    return counts.join(prices, STAT_KEY, "left").select(*LONG_COLUMNS)
 
 
 def area_type_stats(sales: DataFrame, priced: DataFrame, levels=GEO_LEVELS, types=REPORTED_TYPES) -> DataFrame:
@@ -168,13 +174,11 @@ def national_monthly_stats(sales: DataFrame, priced: DataFrame, years: DataFrame
 def department_median_price(priced: DataFrame, types=REPORTED_TYPES) -> DataFrame:
     """Rounded exact median price per m2 per file year, month, department and type."""
     rows = expand_levels(priced, "prix_m2", (("departement", "code_departement"),), national=False, types=types)
-    counts = rows.groupBy(*STAT_KEY).agg(F.count(F.lit(1)).alias("n_priced"))
-    medians = exact_median(rows, STAT_KEY, "prix_m2", alias="_median")
-    return counts.join(medians, STAT_KEY).select(
+    return median_stats(rows, STAT_KEY, "prix_m2").select(
         "source_year",
         "month",
         F.col("code_geo").alias("code_departement"),
         "code_type_local",
-        "n_priced",
-        round_half_even("_median").alias("med_prix_m2"),
+        F.col("n").alias("n_priced"),
+        round_half_even("median").alias("med_prix_m2"),
     )

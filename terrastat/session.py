@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that the jobs rely on.  Adaptive execution coalesces small shuffle
 # partitions, splits skewed join partitions and turns joins whose measured
@@ -45,3 +45,30 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder path below the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/terrastat-{name}-{uuid.uuid4().hex}"
+
+
+def checkpoint_dir(spark: SparkSession) -> str | None:
+    """The configured checkpoint folder, or None; the session setting is applied
+    to the context when only the setting is present."""
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        sc.setCheckpointDir(configured)
+        return sc.getCheckpointDir()
+    return None
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and continue from the copy.
+
+    This cuts the lineage: later stages (and their retries after an executor
+    loss) read the written copy instead of recomputing the shuffles above it,
+    and plans built on it stay small.  Without a configured checkpoint folder
+    the plan is returned unchanged and stays lazy.
+    """
+    if checkpoint_dir(df.sparkSession) is None:
+        return df
+    return df.checkpoint(eager=True)
