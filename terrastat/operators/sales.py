@@ -80,11 +80,13 @@ def sale_rows(
     transfers: DataFrame,
     natures: Iterable[str] = SALE_KINDS,
     order_col: str = "row_ord",
+    extra: Iterable[str] = (),
 ) -> DataFrame:
     """Sale rows with their month and cadastral section derived.
 
     ``order_col`` orders the rows of one file year (any orderable type); it is
-    exposed as ``row_ord``.  Nothing but the kind of transfer is filtered.
+    exposed as ``row_ord``.  ``extra`` input columns are carried along.
+    Nothing but the kind of transfer is filtered.
     """
     return filter_sales(transfers, natures).select(
         F.col(order_col).alias("row_ord"),
@@ -98,6 +100,7 @@ def sale_rows(
         "type_local",
         F.col("valeur_fonciere").cast("double").alias("valeur_fonciere"),
         F.col("surface_reelle_bati").cast("double").alias("surface_reelle_bati"),
+        *extra,
     )
 
 

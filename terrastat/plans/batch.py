@@ -10,9 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from terrastat.operators import quality as Q
 from terrastat.operators import report as R
 from terrastat.operators import sales as S
 from terrastat.operators import stats as ST
+from terrastat.sources import csv_lines as C
 from terrastat.sources.tables import read_table
 
 TRANSFERS = "transfer_rows"
@@ -112,3 +114,68 @@ def approx_median_report(spark: SparkSession, folder: str) -> DataFrame:
 def report_long(spark: SparkSession, folder: str) -> DataFrame:
     """The monthly report, one row per period, area and type."""
     return R.report_long(R.monthly_report(_transfers(spark, folder)))
+
+
+def _csv_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, LINES)
+
+
+def ingest_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed transfer rows read by header name from raw CSV lines."""
+    return C.typed_rows(C.classify_lines(_csv_lines(spark, folder)))
+
+
+def quarantined_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw CSV lines that cannot be read as data rows, with the reason."""
+    return C.quarantined(C.classify_lines(_csv_lines(spark, folder)))
+
+
+def csv_schema_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Per raw file, missing required and extra columns of its header."""
+    return C.schema_check(_csv_lines(spark, folder))
+
+
+def report_from_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The monthly report computed straight from raw CSV lines."""
+    typed = C.typed_rows(C.classify_lines(_csv_lines(spark, folder)))
+    return R.monthly_report(typed.withColumn("row_ord", C.file_order(typed)))
+
+
+def column_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Null and blank counts per file year of the report's columns."""
+    return Q.column_profile(_transfers(spark, folder))
+
+
+def geo_code_mismatches(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows whose geographic codes do not nest."""
+    return Q.geo_code_mismatches(_transfers(spark, folder))
+
+
+def repeated_sale_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of identical rows within the transfer files."""
+    return Q.repeated_rows(_transfers(spark, folder))
+
+
+def type_dictionary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per file year, the label chosen for each type code."""
+    return Q.type_dictionary(_transfers(spark, folder))
+
+
+def type_label_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Type codes carrying several labels in a file year."""
+    return Q.type_label_conflicts(_transfers(spark, folder))
+
+
+def label_slug_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Report column names derived from the chosen labels."""
+    return Q.label_slug_columns(Q.type_dictionary(_transfers(spark, folder)))
+
+
+def off_year_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales dated in another year than their file."""
+    return Q.off_year_sales(S.sale_rows(_transfers(spark, folder), extra=["date_mutation"]))
+
+
+def undated_sale_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Sale rows that no report period can hold."""
+    return Q.undated_sale_rows(S.sale_rows(_transfers(spark, folder), extra=["date_mutation"]))
