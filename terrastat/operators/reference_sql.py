@@ -11,6 +11,15 @@ from __future__ import annotations
 from importlib import resources
 
 _STRICT = {"strict_monthly_report", "priced_sales_strict"}
+# Queries whose steps read the transfer rows after the re-issue.
+_AFTER_RELEASE = {"report_after_release"}
+_RELEASE_ROWS = """release_rows AS (
+    SELECT * FROM transfer_rows
+    WHERE source_year NOT IN (SELECT DISTINCT source_year FROM revised_rows)
+    UNION ALL
+    SELECT * FROM revised_rows
+),
+"""
 
 
 def _read(file_name: str) -> str:
@@ -30,4 +39,6 @@ def reference_sql(name: str) -> str:
     chain = _read("sale_chain.sql").rstrip()
     stats = _read("level_stats.sql").replace("{priced}", priced).rstrip()
     body = _read(f"{name}.sql")
+    if name in _AFTER_RELEASE:
+        chain = _RELEASE_ROWS + chain.replace("FROM transfer_rows", "FROM release_rows")
     return f"WITH\n{chain},\n{stats}\n{body}"

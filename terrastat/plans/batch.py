@@ -11,11 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from terrastat.operators import quality as Q
+from terrastat.operators import release as REL
 from terrastat.operators import report as R
 from terrastat.operators import sales as S
 from terrastat.operators import stats as ST
 from terrastat.sources import csv_lines as C
 from terrastat.sources.tables import read_table
+from terrastat.session import scratch_path
+from terrastat.plans import jobs as J
 
 TRANSFERS = "transfer_rows"
 REVISED = "revised_rows"
@@ -179,3 +182,33 @@ def off_year_sales(spark: SparkSession, folder: str) -> DataFrame:
 def undated_sale_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Sale rows that no report period can hold."""
     return Q.undated_sale_rows(S.sale_rows(_transfers(spark, folder), extra=["date_mutation"]))
+
+
+def _revised(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, REVISED)
+
+
+def release_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Transfer rows after the re-issue, with their origin."""
+    return REL.release_merge(_transfers(spark, folder), _revised(spark, folder))
+
+
+def release_changed_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales that the re-issue adds, removes or changes."""
+    return REL.changed_sales(_transfers(spark, folder), _revised(spark, folder))
+
+
+def report_after_release(spark: SparkSession, folder: str) -> DataFrame:
+    """The monthly report after the re-issue is applied."""
+    return REL.report_after_release(_transfers(spark, folder), _revised(spark, folder))
+
+
+def report_release_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """Report cells that the re-issue changes."""
+    return REL.report_release_diff(_transfers(spark, folder), _revised(spark, folder))
+
+
+def write_report_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the monthly report as one CSV file below the checkpoint folder and return its lines."""
+    out = scratch_path(spark, "report-csv")
+    return J.write_report_csv(spark, R.monthly_report(_transfers(spark, folder)), out)

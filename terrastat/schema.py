@@ -125,3 +125,9 @@ REPORT_COLUMNS = (
     + ("echelle_geo", "annee_mois")
 )
 REPORT_KEY = ("annee_mois", "echelle_geo", "code_geo")
+REPORT_SCHEMA = T.StructType(
+    [
+        T.StructField(name, T.StringType() if name in ("code_geo", "echelle_geo", "annee_mois") else (T.LongType() if name.startswith("nb_") else T.DoubleType()))
+        for name in REPORT_COLUMNS
+    ]
+)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,15 +29,19 @@ def build_session(master: str | None = None, app_name: str = "terrastat", **conf
     return builder.getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """True when the session runs in local mode (one machine)."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder that the cluster names in ``spark.checkpoint.dir``.
 
     Jobs that cut lineage or stage intermediate tables write below it, so that
-    the data survives the loss of any executor.
+    the data survives the loss of any executor.  On a cluster the setting is
+    required; a local session without it gets a new temporary folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = checkpoint_dir(spark)
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
     return root.rstrip("/")
@@ -48,13 +53,18 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The configured checkpoint folder, or None; the session setting is applied
-    to the context when only the setting is present."""
+    """The configured checkpoint folder, or None.
+
+    The session setting is applied to the context when only the setting is
+    present; a local session without any gets a new temporary folder.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not configured and is_local(spark):
+        configured = tempfile.mkdtemp(prefix="terrastat-checkpoints-")
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir()

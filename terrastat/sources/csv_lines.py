@@ -22,11 +22,12 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terrastat.functions import is_blank
 from terrastat.schema import CSV_COLUMNS, CSV_NUMBER_COLUMNS, NULL_TOKENS, REQUIRED_CSV_COLUMNS
+from terrastat.sources.text import numbered_lines
 
 # A comma is a separator when an even number of quotes follows it on the line.
 _SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
@@ -149,29 +150,8 @@ def file_order(typed: DataFrame) -> Column:
 
 
 def read_csv_lines(spark: SparkSession, root: str, pattern: str = "full_*/*.csv") -> DataFrame:
-    """Lines of raw CSV files below ``root`` with their path relative to ``root``
-    and their 1-based line number.
-
-    Files are read by Spark's text source, split like any large file.  Line
-    numbers are exact without a global sort: within a split the rows keep
-    their file order, so a line's number is its position in its split plus the
-    number of lines in the earlier splits of its file, computed from one small
-    table of per-split counts.
-    """
-    base = root.rstrip("/")
-    raw = spark.read.text(f"{base}/{pattern}").select(
-        F.col("value").alias("line"),
-        F.col("_metadata.file_path").alias("_path"),
-        F.col("_metadata.file_block_start").alias("_start"),
-        F.monotonically_increasing_id().alias("_id"),
-    )
-    splits = raw.groupBy("_path", "_start").agg(F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first"))
-    earlier = Window.partitionBy("_path").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
-    splits = splits.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-    numbered = raw.join(splits.select("_path", "_start", "_first", "_offset"), ["_path", "_start"])
-    relative = F.regexp_extract(F.col("_path"), r"(full_[^/]+/[^/]+)$", 1)
-    return numbered.select(
-        relative.alias("file_path"),
-        (F.col("_offset") + F.col("_id") - F.col("_first") + 1).alias("line_no"),
-        "line",
-    )
+    """Lines of the raw CSV files below ``root``, as (``file_path``, ``line_no``,
+    ``line``) with the path relative to ``root`` (``full_2019/chunk-000.csv``)."""
+    lines = numbered_lines(spark, f"{root.rstrip('/')}/{pattern}")
+    relative = F.regexp_extract(F.col("file"), r"(full_[^/]+/[^/]+)$", 1)
+    return lines.select(relative.alias("file_path"), "line_no", "line")
