@@ -29,8 +29,10 @@ from terrastat.functions import is_blank
 from terrastat.schema import CSV_COLUMNS, CSV_NUMBER_COLUMNS, NULL_TOKENS, REQUIRED_CSV_COLUMNS
 from terrastat.sources.text import numbered_lines
 
-# A comma is a separator when an even number of quotes follows it on the line.
-_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# One field with the comma before it (a comma is put in front of the line): a
+# quoted field (doubled quotes inside) or a run of non-commas; possessive
+# quantifiers keep the scan linear.
+_FIELD = r',("(?:[^"]++|"")*+"|[^,]*+)'
 _DECIMAL = r"^-?[0-9]+(\.[0-9]*)?$"
 _YEAR = r"full_([0-9]{4})"
 
@@ -50,8 +52,12 @@ def split_header(line: Column) -> Column:
 
 
 def split_fields(line: Column) -> Column:
-    """Fields of a data line: split on commas outside quotes, then unquoted."""
-    raw = F.split(line, _SEPARATOR, -1)
+    """Fields of a data line: commas outside quotes separate, quotes are removed.
+
+    Lines without a quote are split on commas; the others are tokenised in one
+    left-to-right regular-expression pass.
+    """
+    raw = F.when(~line.contains('"'), F.split(line, ",", -1)).otherwise(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1))
 
     def unquote(field: Column) -> Column:
         quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
@@ -68,7 +74,7 @@ def null_token(field: Column) -> Column:
 
 def _field(fields: Column, header: Column, name: str) -> Column:
     position = F.array_position(header, F.lit(name))
-    return F.when(position > 0, F.element_at(fields, position.cast("int")))
+    return F.when(position > 0, F.try_element_at(fields, position.cast("int")))
 
 
 def with_headers(lines: DataFrame) -> DataFrame:
@@ -89,6 +95,9 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     fields = split_fields(F.col("line"))
     quotes = F.length(F.col("line")) - F.length(F.regexp_replace(F.col("line"), '"', ""))
     df = df.select("file_path", "line_no", "line", "_header_line", header.alias("_header"), fields.alias("_fields"), quotes.alias("_quotes"))
+    # Parse once per line: the columns below are produced by a one-row
+    # generator, so filters on them (the reason, or later the month) stay
+    # above it instead of being pushed down with the parsing inlined into them.
     bad_number = F.lit(False)
     for name in CSV_NUMBER_COLUMNS:
         value = null_token(_field(F.col("_fields"), F.col("_header"), name))
@@ -100,7 +109,10 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         .when(F.size("_fields") != F.size("_header"), "field_count")
         .when(bad_number, "bad_number")
     )
-    return df.select("file_path", "line_no", "line", "_header", "_fields", reason.alias("reason"))
+    parsed = F.struct(
+        F.col("file_path"), F.col("line_no"), F.col("line"), F.col("_header"), F.col("_fields"), reason.alias("reason")
+    )
+    return df.select(F.inline(F.array(parsed)))
 
 
 def typed_rows(classified: DataFrame) -> DataFrame:
