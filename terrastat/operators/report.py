@@ -84,10 +84,15 @@ def monthly_report(
     return report_from_stats(stats)
 
 
+def report_sort_keys() -> list[F.Column]:
+    """Report order: period, level (department, commune, section, nation), then code."""
+    rank = F.create_map(*[x for name, r in LEVEL_RANK.items() for x in (F.lit(name), F.lit(r))])
+    return [F.col("annee_mois"), rank[F.col("echelle_geo")], F.col("code_geo")]
+
+
 def report_order(report: DataFrame) -> DataFrame:
     """Sort a report by period, level (department, commune, section, nation), then code."""
-    rank = F.create_map(*[x for name, r in LEVEL_RANK.items() for x in (F.lit(name), F.lit(r))])
-    return report.orderBy("annee_mois", rank[F.col("echelle_geo")], "code_geo")
+    return report.orderBy(*report_sort_keys())
 
 
 def report_long(report: DataFrame, slugs: dict[int, str] = TYPE_SLUGS) -> DataFrame:
@@ -120,5 +125,6 @@ __all__ = [
     "report_from_stats",
     "report_long",
     "report_order",
+    "report_sort_keys",
     "transfer_years",
 ]

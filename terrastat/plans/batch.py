@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from terrastat.operators import legacy as LEG
 from terrastat.operators import quality as Q
 from terrastat.operators import release as REL
 from terrastat.operators import report as R
@@ -212,3 +213,15 @@ def write_report_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Write the monthly report as one CSV file below the checkpoint folder and return its lines."""
     out = scratch_path(spark, "report-csv")
     return J.write_report_csv(spark, R.monthly_report(_transfers(spark, folder)), out)
+
+
+def reference_compatible_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The report in the original job's file format (label-derived columns,
+    legacy number formats), written below the checkpoint folder; its lines."""
+    out = scratch_path(spark, "legacy-report")
+    return LEG.write_legacy_report(spark, _transfers(spark, folder), out)
+
+
+def legacy_failures(spark: SparkSession, folder: str) -> DataFrame:
+    """Inputs on which the original job would stop, per file year and cause."""
+    return LEG.legacy_failures(_transfers(spark, folder))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from terrastat.operators.report import report_order
+from terrastat.operators.report import report_sort_keys
 from terrastat.schema import REPORT_COLUMNS
 from terrastat.sources.text import numbered_lines
 
@@ -25,15 +25,16 @@ def report_for_csv(report: DataFrame) -> DataFrame:
 def write_report(report: DataFrame, folder: str) -> None:
     """Write the report as one CSV file with a header into ``folder``, in report order.
 
-    The sort runs distributed (range partitioned); the sorted partitions are
-    then concatenated in order by one writer task, since the output is one
-    file.  The folder is created when missing; existing files are never
-    removed, so ``folder`` should be new or empty.
+    The output is one file, so one task writes it: the report (one row per
+    area-month, far smaller than the input) is moved to a single partition and
+    sorted there by an external, spilling sort.  The folder is created when
+    missing; existing files are never removed, so ``folder`` should be new or
+    empty.
     """
-    ordered = report_for_csv(report_order(report))
+    keys = [k.alias(f"_k{i}") for i, k in enumerate(report_sort_keys())]
+    ordered = report_for_csv(report.select("*", *keys).repartition(1).sortWithinPartitions("_k0", "_k1", "_k2"))
     (
-        ordered.coalesce(1)
-        .write.mode("append")
+        ordered.write.mode("append")
         .option("header", True)
         .option("encoding", "UTF-8")
         .option("escape", '"')
