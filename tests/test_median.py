@@ -7,9 +7,15 @@ from terrastat.operators.median import median_stats, value_bucket
 
 
 def _check(spark, groups):
+    for limit in (0, 3, 100_000):
+        _check_with_limit(spark, groups, limit)
+
+
+def _check_with_limit(spark, groups, limit):
+    """Limit 0 sends every group through the histogram selection; 3 mixes both routes."""
     rows = [(g, float(v)) for g, values in groups.items() for v in values]
     df = spark.createDataFrame(rows, "g string, v double")
-    got = {r.g: (r.n, r.mean, r.median) for r in median_stats(df, ["g"], "v").collect()}
+    got = {r.g: (r.n, r.mean, r.median) for r in median_stats(df, ["g"], "v", small_group_limit=limit).collect()}
     assert set(got) == {g for g, values in groups.items() if len(values)}
     for g, values in groups.items():
         arr = np.array(values, dtype=float)
@@ -62,5 +68,6 @@ def test_bucket_is_monotone(spark):
 
 def test_nulls_and_nan_are_ignored(spark):
     df = spark.createDataFrame([("a", 1.0), ("a", None), ("a", float("nan")), ("a", 3.0), ("b", None)], "g string, v double")
-    got = {r.g: (r.n, r.median) for r in median_stats(df, ["g"], "v").collect()}
-    assert got == {"a": (2, 2.0)}
+    for limit in (0, 100_000):
+        got = {r.g: (r.n, r.median) for r in median_stats(df, ["g"], "v", small_group_limit=limit).collect()}
+        assert got == {"a": (2, 2.0)}
