@@ -82,3 +82,13 @@ def materialize(df: DataFrame) -> DataFrame:
     if checkpoint_dir(df.sparkSession) is None:
         return df
     return df.checkpoint(eager=True)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a DataFrame with fewer partitions than the cluster's cores over
+    all of them (round robin) before CPU-heavy per-row work; wider inputs are
+    left as they are, so a large input is never shuffled for this."""
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df

@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terrastat.functions import is_blank
+from terrastat.session import spread
 from terrastat.schema import CSV_COLUMNS, CSV_NUMBER_COLUMNS, NULL_TOKENS, REQUIRED_CSV_COLUMNS
 from terrastat.sources.text import numbered_lines
 
@@ -90,7 +91,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     Columns: ``file_path``, ``line_no``, ``line``, ``_header``, ``_fields`` and
     ``reason`` (null for an accepted line).
     """
-    df = with_headers(lines)
+    df = with_headers(spread(lines))
     header = split_header(F.col("_header_line"))
     fields = split_fields(F.col("line"))
     quotes = F.length(F.col("line")) - F.length(F.regexp_replace(F.col("line"), '"', ""))
@@ -116,17 +117,28 @@ def classify_lines(lines: DataFrame) -> DataFrame:
 
 
 def typed_rows(classified: DataFrame) -> DataFrame:
-    """Accepted lines bound by header name to typed transfer columns."""
+    """Accepted lines bound by header name to typed transfer columns.
+
+    Each column's header position is computed first, in its own step, so the
+    typed fields are plain array lookups.
+    """
     ok = classified.where(F.col("reason").isNull())
+    positions = ok.select(
+        "file_path",
+        "line_no",
+        "_fields",
+        *[F.array_position(F.col("_header"), F.lit(name)).cast("int").alias(f"_p{i}") for i, (name, _) in enumerate(CSV_COLUMNS)],
+    )
     cols = []
-    for name, kind in CSV_COLUMNS:
-        value = null_token(_field(F.col("_fields"), F.col("_header"), name))
+    for i, (name, kind) in enumerate(CSV_COLUMNS):
+        p = F.col(f"_p{i}")
+        value = null_token(F.when(p > 0, F.try_element_at(F.col("_fields"), p)))
         if kind == "double":
             value = value.try_cast("double")
         elif kind == "int":
             value = value.try_cast("double").try_cast("int")
         cols.append(value.alias(name))
-    return ok.select("file_path", "line_no", file_year("file_path").alias("source_year"), *cols)
+    return positions.select("file_path", "line_no", file_year("file_path").alias("source_year"), *cols)
 
 
 def quarantined(classified: DataFrame) -> DataFrame:
