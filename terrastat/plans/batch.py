@@ -18,7 +18,7 @@ from terrastat.operators import sales as S
 from terrastat.operators import stats as ST
 from terrastat.sources import csv_lines as C
 from terrastat.sources.tables import read_table
-from terrastat.session import scratch_path
+from terrastat.session import materialize, scratch_path
 from terrastat.plans import jobs as J
 
 TRANSFERS = "transfer_rows"
@@ -85,19 +85,19 @@ def sale_pricing_status(spark: SparkSession, folder: str) -> DataFrame:
 def area_type_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Statistics per level key below the nation."""
     sales = _sales(spark, folder)
-    return ST.area_type_stats(sales, S.priced_sales(sales))
+    return ST.area_type_stats(sales, materialize(S.priced_sales(sales)))
 
 
 def national_monthly_stats(spark: SparkSession, folder: str) -> DataFrame:
     """National statistics, every month present."""
     transfers = _transfers(spark, folder)
     sales = S.sale_rows(transfers)
-    return ST.national_monthly_stats(sales, S.priced_sales(sales), R.transfer_years(transfers))
+    return ST.national_monthly_stats(sales, materialize(S.priced_sales(sales)), R.transfer_years(transfers))
 
 
 def department_median_price(spark: SparkSession, folder: str) -> DataFrame:
     """Exact median price per m2 per department, month and type."""
-    return ST.department_median_price(S.priced_sales(_sales(spark, folder)))
+    return ST.department_median_price(materialize(S.priced_sales(_sales(spark, folder))))
 
 
 def monthly_report(spark: SparkSession, folder: str) -> DataFrame:
