@@ -1,16 +1,16 @@
-"""The report in the original job's file format.
+"""The report in its legacy file format.
 
-The original job wrote one CSV file whose statistics columns were named from
+The legacy report file is one CSV file whose statistics columns are named from
 each year's type labels (``nb_ventes_`` + the label's slug), and whose numbers
-kept the float format of a column with gaps (``3.0``, ``2500.0``).  It also
-stopped on inputs it could not handle.  This module reproduces that format:
+keep the float format of a column with gaps (``3.0``, ``2500.0``).  The legacy
+job stopped on inputs it could not handle.  This module writes that format:
 
 * column names come from the label the type dictionary picks per file year, so a
   year whose chosen label differs gets its own columns, empty in other years;
 * a statistics column with any empty cell, and every mean and median column, is
   written as ``N.0``; a count column without gaps as ``N``;
-* ``legacy_failures`` lists the inputs on which the original job stops, and
-  ``fail_like_original=True`` raises on them instead of writing.
+* ``legacy_failures`` lists the inputs on which the legacy job stops, and
+  ``fail_like_legacy=True`` raises on them instead of writing.
 
 The per-year slug table is bounded by years x types and is broadcast; the only
 values brought to the driver are the distinct slugs and one flag per column.
@@ -32,11 +32,11 @@ _FIELDS = ("nb_ventes", "moy_prix_m2", "med_prix_m2")
 
 
 class LegacyFormatError(ValueError):
-    """The input holds cases on which the original job stops."""
+    """The input holds cases on which the legacy job stops."""
 
 
 def legacy_failures(transfers: DataFrame) -> DataFrame:
-    """Per file year, the causes that stop the original job: a sale row whose
+    """Per file year, the causes that stop the legacy job: a sale row whose
     date has no month field, a reported type code absent from the year, no
     repeated (sale, type) pair, or two labels of a code with the same slug."""
     sales = S.sale_rows(transfers, extra=["date_mutation"])
@@ -103,13 +103,13 @@ def legacy_lines(report: DataFrame) -> DataFrame:
     return report.select(*keys, F.concat_ws(",", *[_csv_field(f) for f in formatted]).alias("line"))
 
 
-def write_legacy_report(spark: SparkSession, transfers: DataFrame, folder: str, fail_like_original: bool = False) -> DataFrame:
+def write_legacy_report(spark: SparkSession, transfers: DataFrame, folder: str, fail_like_legacy: bool = False) -> DataFrame:
     """Write the legacy report file (one text file, header first) into ``folder``
     and return its numbered lines."""
-    if fail_like_original:
+    if fail_like_legacy:
         causes = sorted({(r.source_year, r.cause) for r in legacy_failures(transfers).collect()})
         if causes:
-            raise LegacyFormatError(f"the original job stops on these inputs: {causes}")
+            raise LegacyFormatError(f"the legacy job stops on these inputs: {causes}")
     report = legacy_report(transfers)
     header = spark.createDataFrame([("", -1, "", ",".join(report.columns))], "_k0 string, _k1 int, _k2 string, line string")
     lines = header.unionByName(legacy_lines(report))

@@ -216,12 +216,12 @@ def write_report_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reference_compatible_report(spark: SparkSession, folder: str) -> DataFrame:
-    """The report in the original job's file format (label-derived columns,
+    """The report in its legacy file format (label-derived columns,
     legacy number formats), written below the checkpoint folder; its lines."""
     out = scratch_path(spark, "legacy-report")
     return LEG.write_legacy_report(spark, _transfers(spark, folder), out)
 
 
 def legacy_failures(spark: SparkSession, folder: str) -> DataFrame:
-    """Inputs on which the original job would stop, per file year and cause."""
+    """Inputs on which the legacy report job would stop, per file year and cause."""
     return LEG.legacy_failures(_transfers(spark, folder))

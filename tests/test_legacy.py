@@ -1,4 +1,4 @@
-"""The original file format and the inputs on which the original job stops."""
+"""The legacy file format and the inputs on which the legacy job stops."""
 
 import os
 
@@ -24,7 +24,7 @@ def test_label_derived_column_names(spark, workdir):
     assert "nb_ventes_villa" in header and "nb_ventes_maison" not in header
 
 
-def test_failures_of_the_original_job(spark, workdir):
+def test_failures_of_the_legacy_job(spark, workdir):
     t = transfers(spark)
     causes = {r.cause for r in LEG.legacy_failures(t).collect()}
     assert causes == set()
@@ -33,4 +33,4 @@ def test_failures_of_the_original_job(spark, workdir):
     single = t.where(~F.col("id_mutation").isin("2021-2", "2021-3", "2021-4", "2021-5"))
     assert "no_repeated_pair" in {r.cause for r in LEG.legacy_failures(single).collect()}
     with pytest.raises(LEG.LegacyFormatError):
-        LEG.write_legacy_report(spark, no_date, os.path.join(workdir, "x"), fail_like_original=True)
+        LEG.write_legacy_report(spark, no_date, os.path.join(workdir, "x"), fail_like_legacy=True)
