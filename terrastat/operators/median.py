@@ -35,6 +35,7 @@ from pyspark.sql import functions as F
 
 COARSE_STEPS = 4096
 SMALL_GROUP_LIMIT = 100_000
+LARGE_GROUP_BROADCAST_LIMIT = 200_000
 APPROX_ACCURACY = 10000
 
 _V, _C, _B, _LO, _HI, _S = "_v", "_c", "_b", "_lo", "_hi", "_s"
@@ -88,19 +89,27 @@ def median_stats(df: DataFrame, keys: Sequence[str], value: str, small_group_lim
     Groups of at most ``small_group_limit`` values take Spark's exact
     ``median``, whose buffer then holds at most that many values; larger groups
     take the histogram selection, which never holds a group in one task.  The
-    routing table lists the large groups only, at most rows / limit of them.
+    large groups are counted first (at most rows / limit of them): with none,
+    the histogram path is left out of the plan; up to
+    ``LARGE_GROUP_BROADCAST_LIMIT`` of them, their keys are broadcast to route
+    the rows without a shuffle; beyond that the routing joins shuffle.
     """
     k = list(keys)
     vals = df.select(*k, F.col(value).cast("double").alias(_V)).where(F.col(_V).isNotNull() & ~F.isnan(_V))
     large = vals.groupBy(*k).agg(F.count(F.lit(1)).alias(_N)).where(F.col(_N) > small_group_limit).select(*k)
-    small = (
-        vals.join(large, k, "left_anti")
-        .groupBy(*k)
-        .agg(F.count(F.lit(1)).alias("n"), F.avg(_V).alias("mean"), F.median(_V).alias("median"))
-    )
+    n_large = large.count()
+    if n_large == 0:
+        return _small_group_stats(vals, k)
+    if n_large <= LARGE_GROUP_BROADCAST_LIMIT:
+        large = F.broadcast(large)
+    small = _small_group_stats(vals.join(large, k, "left_anti"), k)
     return small.unionByName(large_group_median_stats(vals.join(large, k, "left_semi"), k))
 
 
+def _small_group_stats(vals: DataFrame, k: list[str]) -> DataFrame:
+    return vals.groupBy(*k).agg(F.count(F.lit(1)).alias("n"), F.avg(_V).alias("mean"), F.median(_V).alias("median"))
+
+
 def large_group_median_stats(vals: DataFrame, k: list[str]) -> DataFrame:
     """``median_stats`` by histogram selection, for values in column ``_v``."""
     distinct = vals.groupBy(*k, _V).agg(F.count(F.lit(1)).alias(_C)).withColumn(_B, value_bucket(F.col(_V)))
