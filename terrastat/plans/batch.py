@@ -17,6 +17,8 @@ from terrastat.operators import report as R
 from terrastat.operators import sales as S
 from terrastat.operators import stats as ST
 from terrastat.sources import csv_lines as C
+from terrastat.schema import REPORT_COLUMNS, REPORT_SCHEMA
+from terrastat.sources import report_csv as RC
 from terrastat.sources.tables import read_table
 from terrastat.session import materialize, scratch_path
 from terrastat.plans import jobs as J
@@ -100,9 +102,19 @@ def department_median_price(spark: SparkSession, folder: str) -> DataFrame:
     return ST.department_median_price(materialize(S.priced_sales(_sales(spark, folder))))
 
 
+def publish_report(spark: SparkSession, report: DataFrame, name: str) -> DataFrame:
+    """Store a report (partitioned by period) and write it as one CSV file, in a
+    new folder below the checkpoint root; returns the stored report."""
+    out = scratch_path(spark, name)
+    J.store_report(report, f"{out}/table")
+    stored = spark.read.schema(REPORT_SCHEMA).parquet(f"{out}/table").select(*REPORT_COLUMNS)
+    RC.write_report(stored, f"{out}/csv")
+    return stored
+
+
 def monthly_report(spark: SparkSession, folder: str) -> DataFrame:
-    """The monthly report over every file year."""
-    return R.monthly_report(_transfers(spark, folder))
+    """The monthly report over every file year, stored and written as one CSV file."""
+    return publish_report(spark, R.monthly_report(_transfers(spark, folder)), "monthly-report")
 
 
 def strict_monthly_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -125,8 +137,11 @@ def _csv_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed transfer rows read by header name from raw CSV lines."""
-    return C.typed_rows(C.classify_lines(_csv_lines(spark, folder)))
+    """Typed transfer rows read by header name from raw CSV lines, written as a
+    table partitioned by file year next to the quarantine of rejected lines."""
+    out = scratch_path(spark, "ingest")
+    J.ingest_csv(_csv_lines(spark, folder), f"{out}/typed", f"{out}/quarantine")
+    return spark.read.parquet(f"{out}/typed").select(*C.TYPED_COLUMNS)
 
 
 def quarantined_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -140,9 +155,13 @@ def csv_schema_check(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def report_from_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The monthly report computed straight from raw CSV lines."""
-    typed = C.typed_rows(C.classify_lines(_csv_lines(spark, folder)))
-    return R.monthly_report(typed.withColumn("row_ord", C.file_order(typed)))
+    """The monthly report computed straight from raw CSV lines: the lines are
+    ingested (typed table and quarantine), then the report is stored and
+    written as one CSV file."""
+    out = scratch_path(spark, "csv-report")
+    J.ingest_csv(_csv_lines(spark, folder), f"{out}/typed", f"{out}/quarantine")
+    typed = spark.read.parquet(f"{out}/typed")
+    return publish_report(spark, R.monthly_report(typed.withColumn("row_ord", C.file_order(typed))), "csv-report")
 
 
 def column_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -181,8 +200,10 @@ def off_year_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def undated_sale_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Sale rows that no report period can hold."""
-    return Q.undated_sale_rows(S.sale_rows(_transfers(spark, folder), extra=["date_mutation"]))
+    """Sale rows that no report period can hold, written to a quarantine table."""
+    out = scratch_path(spark, "undated")
+    J.write_undated_sale_rows(_transfers(spark, folder), out)
+    return spark.read.parquet(out).select("row_ord", "source_year", "id_mutation", "date_mutation", "reason")
 
 
 def _revised(spark: SparkSession, folder: str) -> DataFrame:
