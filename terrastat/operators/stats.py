@@ -162,7 +162,9 @@ def level_statistics(
 def area_type_stats(sales: DataFrame, priced: DataFrame, levels=GEO_LEVELS, types=REPORTED_TYPES) -> DataFrame:
     """Counts, rounded mean and exact median per level key below the nation."""
     stats = level_statistics(sales, priced, None, levels, national=False, types=types)
-    return stats.select(*LONG_COLUMNS)
+    return stats.select(
+        "echelle_geo", "source_year", "month", "code_geo", "code_type_local", "nb_ventes", "moy_prix_m2", "med_prix_m2"
+    )
 
 
 def national_monthly_stats(sales: DataFrame, priced: DataFrame, years: DataFrame, types=REPORTED_TYPES) -> DataFrame:
