@@ -29,7 +29,7 @@ def test_csv_ingest_stream_restarts_without_loss_or_duplicates(spark, data_dir,
     landing, typed, quarantine, ckpt = (os.path.join(workdir, p) for p in ("landing", "typed", "quarantine", "ckpt"))
     _land(landing, {f: by_file[f] for f in files[:3]})
     csv_ingest.start_csv_ingest(spark, landing, typed, quarantine, ckpt, max_files_per_trigger=2, available_now=True).awaitTermination()
-    # Restart with the same checkpoint after more files have landed; one file lands twice over.
+    # Restart with the same checkpoint after more files have landed.
     _land(landing, {f: by_file[f] for f in files[3:]})
     csv_ingest.start_csv_ingest(spark, landing, typed, quarantine, ckpt, max_files_per_trigger=2, available_now=True).awaitTermination()
     classified = C.classify_lines(lines)
