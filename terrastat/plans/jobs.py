@@ -87,8 +87,11 @@ def apply_release(spark: SparkSession, table_path: str, revised: DataFrame) -> D
 
 
 def store_report(report: DataFrame, path: str) -> None:
-    """Store a report partitioned by period (replacing only its periods)."""
-    _overwrite_partitions(report, path, "annee_mois")
+    """Store a report partitioned by period (replacing only its periods).
+
+    Rows are first clustered by period, so each period is one file instead of
+    one file per writing task."""
+    _overwrite_partitions(report.repartition("annee_mois"), path, "annee_mois")
 
 
 def refresh_report_years(transfers_after: DataFrame, years: DataFrame, report_path: str) -> None:
