@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = ("transfer_rows", "revised_rows", "transfer_lines")
@@ -28,10 +29,10 @@ def _cell(v):
         return round(v, 6)
     if isinstance(v, pd.Timestamp):
         return v.tz_localize(None) if v.tzinfo else v
+    if isinstance(v, (list, tuple, np.ndarray)):
+        return tuple(_cell(x) for x in v)
     if hasattr(v, "item"):
         return _cell(v.item())
-    if isinstance(v, (list, tuple)):
-        return tuple(v)
     return v
 
 
