@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terrastat.llm import exact_dedup, shuffle_shards, url_rules
+from terrastat.llm import exact_dedup, near_dedup, shuffle_shards, url_rules
 from terrastat.session import scratch_path
 from terrastat.sources.tables import read_table
 
@@ -37,3 +37,8 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Allow or block every page by its URL."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
     return url_rules.judge_urls(read_table(spark, folder, "pages"), rules)
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, the group of near copies that it belongs to."""
+    return near_dedup.near_duplicate_groups(read_table(spark, folder, "documents"))
