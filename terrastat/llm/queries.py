@@ -2,14 +2,23 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terrastat.llm import exact_dedup, near_dedup, shuffle_shards, url_rules
+from terrastat.llm import bpe, exact_dedup, near_dedup, shuffle_shards, url_rules
 from terrastat.session import scratch_path
 from terrastat.sources.tables import read_table
 
-URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
+URL_RULES = """
+    SELECT * FROM VALUES
+        ('net', '/', 'block'),
+        ('example.net', '/en/', 'allow'),
+        ('example.com', '/de/', 'block'),
+        ('org', '/fr/', 'allow')
+    AS rules(host, path, verdict)
+"""
 
 
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,10 +44,21 @@ def shuffled_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Allow or block every page by its URL."""
-    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
-    return url_rules.judge_urls(read_table(spark, folder, "pages"), rules)
+    return url_rules.judge_urls(read_table(spark, folder, "pages"), spark.sql(URL_RULES))
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, the group of near copies that it belongs to."""
     return near_dedup.near_duplicate_groups(read_table(spark, folder, "documents"))
+
+
+def token_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document encoded with the byte-level tokenizer and decoded again, as digests."""
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    coded = bpe.encode_documents(read_table(spark, folder, "documents"), file)
+    return coded.select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
