@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terrastat.llm import bpe, exact_dedup, near_dedup, shuffle_shards, url_rules
+from terrastat.llm import bpe, exact_dedup, near_dedup, secrets, shuffle_shards, url_rules
 from terrastat.session import scratch_path
 from terrastat.sources.tables import read_table
 
@@ -62,3 +62,15 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Number and places of the secrets in every document."""
+    found = secrets.find_secrets(read_table(spark, folder, "documents"))
+    of_kind = {kind: F.filter("secrets", lambda s, kind=kind: s["kind"] == kind) for kind in ("assign", "access", "hex")}
+    return found.select(
+        "doc_id",
+        *[F.size(spans).cast("long").alias(f"n_{kind}") for kind, spans in of_kind.items()],
+        F.sha2(secrets.listed(F.filter("secrets", lambda s: s["kind"] != "entropy")), 256).alias("base_sha256"),
+        secrets.listed(F.col("secrets")).alias("spans"),
+    )
