@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terrastat.llm import bpe, exact_dedup, near_dedup, secrets, shuffle_shards, url_rules
@@ -67,10 +67,13 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Number and places of the secrets in every document."""
     found = secrets.find_secrets(read_table(spark, folder, "documents"))
-    of_kind = {kind: F.filter("secrets", lambda s, kind=kind: s["kind"] == kind) for kind in ("assign", "access", "hex")}
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long")
+
     return found.select(
         "doc_id",
-        *[F.size(spans).cast("long").alias(f"n_{kind}") for kind, spans in of_kind.items()],
+        *[count(kind).alias(f"n_{kind}") for kind in ("assign", "access", "hex")],
         F.sha2(secrets.listed(F.filter("secrets", lambda s: s["kind"] != "entropy")), 256).alias("base_sha256"),
         secrets.listed(F.col("secrets")).alias("spans"),
     )
