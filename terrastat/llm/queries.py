@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terrastat.llm import bpe, exact_dedup, near_dedup, secrets, shuffle_shards, url_rules
+from terrastat.llm import bpe, exact_dedup, language_id, near_dedup, secrets, shuffle_shards, url_rules
 from terrastat.session import scratch_path
 from terrastat.sources.tables import read_table
 
@@ -77,3 +77,16 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(secrets.listed(F.filter("secrets", lambda s: s["kind"] != "entropy")), 256).alias("base_sha256"),
         secrets.listed(F.col("secrets")).alias("spans"),
     )
+
+
+def _held_out(parts: int, part: int) -> Column:
+    """True for the rows that no model may learn from, by the CRC-32 of their id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % parts == part, F.lit(False))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from three quarters of them."""
+    docs = read_table(spark, folder, "documents")
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    models = language_id.train_on_sample(docs.where(~_held_out(4, 2)), vocabulary)
+    return language_id.identify(docs, models).select("doc_id", _held_out(4, 2).alias("held_out"), "lang_pred", "score")
