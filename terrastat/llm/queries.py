@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terrastat.llm import bpe, exact_dedup, language_id, near_dedup, secrets, shuffle_shards, url_rules
+from terrastat.llm import bpe, exact_dedup, language_id, near_dedup, secrets, shuffle_shards, toxicity, url_rules
 from terrastat.session import scratch_path
 from terrastat.sources.tables import read_table
 
@@ -90,3 +90,12 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     models = language_id.train_on_sample(docs.where(~_held_out(4, 2)), vocabulary)
     return language_id.identify(docs, models).select("doc_id", _held_out(4, 2).alias("held_out"), "lang_pred", "score")
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score of every document, learned from the labels of two thirds of them."""
+    docs = read_table(spark, folder, "documents")
+    open_labels = read_table(spark, folder, "labels").where(~_held_out(3, 1))
+    model = toxicity.train_on_sample(docs, open_labels)
+    scored = docs.select("doc_id", _held_out(3, 1).alias("held_out"), toxicity.toxicity(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
