@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terrastat.llm import bpe, exact_dedup, language_id, near_dedup, secrets, shuffle_shards, toxicity, url_rules
+from terrastat.llm import bpe, decontamination, exact_dedup, language_id, near_dedup, secrets, shuffle_shards, toxicity, url_rules
 from terrastat.session import scratch_path
 from terrastat.sources.tables import read_table
 
@@ -99,3 +99,8 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     model = toxicity.train_on_sample(docs, open_labels)
     scored = docs.select("doc_id", _held_out(3, 1).alias("held_out"), toxicity.toxicity(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every benchmark item that a document contains."""
+    return decontamination.benchmark_matches(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
