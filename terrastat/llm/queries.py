@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terrastat.llm import bpe, decontamination, exact_dedup, language_id, near_dedup, secrets, shuffle_shards, toxicity, url_rules
+from terrastat.llm import bpe, decontamination, exact_dedup, language_id, line_dedup, near_dedup, secrets, shuffle_shards, toxicity, url_rules
 from terrastat.session import scratch_path
 from terrastat.sources.tables import read_table
 
@@ -104,3 +104,8 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Every benchmark item that a document contains."""
     return decontamination.benchmark_matches(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def recurring_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines whose template recurs across documents."""
+    return line_dedup.drop_recurring_lines(read_table(spark, folder, "documents"))
