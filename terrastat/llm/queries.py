@@ -52,10 +52,14 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return near_dedup.near_duplicate_groups(read_table(spark, folder, "documents"))
 
 
+def tokenizer_file() -> str:
+    """The byte-level BPE file in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Every document encoded with the byte-level tokenizer and decoded again, as digests."""
-    file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    coded = bpe.encode_documents(read_table(spark, folder, "documents"), file)
+    coded = bpe.encode_documents(read_table(spark, folder, "documents"), tokenizer_file())
     return coded.select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
@@ -92,11 +96,15 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return language_id.identify(docs, models).select("doc_id", _held_out(4, 2).alias("held_out"), "lang_pred", "score")
 
 
+def toxicity_model(spark: SparkSession, docs: DataFrame, folder: str) -> toxicity.ToxicityModel:
+    """The classifier learned from the labels of two thirds of the documents."""
+    return toxicity.train_on_sample(docs, read_table(spark, folder, "labels").where(~_held_out(3, 1)))
+
+
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
-    """Toxicity score of every document, learned from the labels of two thirds of them."""
+    """Toxicity score of every document."""
     docs = read_table(spark, folder, "documents")
-    open_labels = read_table(spark, folder, "labels").where(~_held_out(3, 1))
-    model = toxicity.train_on_sample(docs, open_labels)
+    model = toxicity_model(spark, docs, folder)
     scored = docs.select("doc_id", _held_out(3, 1).alias("held_out"), toxicity.toxicity(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
 
