@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import base64
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -125,7 +127,7 @@ def train(texts: pa.Array, languages: list[str], vocabulary_file: str) -> Unigra
     models = UnigramModels(keys, names, np.full((len(keys), len(names)), 1 / len(keys)))
     words = letter_words(texts)
     _, which, inverse = np.unique(words.hashes(), return_index=True, return_inverse=True)
-    language = np.repeat([names.index(n) for n in languages], np.diff(words.first))
+    language = np.repeat(np.array([names.index(n) for n in languages], np.int64), np.diff(words.first))
     counts = np.bincount(inverse * len(names) + language, minlength=len(which) * len(names)).reshape(len(which), len(names))
     distinct = Words(words.data, words.start[which], words.end[which], words.first)
     for _ in range(ROUNDS if len(which) else 0):
@@ -147,11 +149,10 @@ def train_on_sample(docs: DataFrame, vocabulary_file: str, texts_per_language: i
     sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
     share = F.pmod(F.xxhash64("id"), F.lit(1 << 30)) / (1 << 30)
     chosen = [(F.col("lang") == lang) & (share < texts_per_language / count) for lang, count in sizes.items()]
-    wanted = F.lit(False)
-    for condition in chosen:
-        wanted |= condition
+    wanted = reduce(or_, chosen, F.lit(False))
     sample = known.where(wanted).limit(2 * texts_per_language * max(1, len(sizes))).select(_lower(F.col("text")).alias("text"), "lang").toArrow()
-    return train(pa.chunked_array(sample["text"]).combine_chunks() if sample.num_rows else pa.array([], pa.string()), sample["lang"].to_pylist(), vocabulary_file)
+    texts = pa.concat_arrays(sample["text"].chunks or [pa.array([], pa.string())])
+    return train(texts, sample["lang"].to_pylist(), vocabulary_file)
 
 
 def identify(docs: DataFrame, models: UnigramModels, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
