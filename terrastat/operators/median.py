@@ -33,13 +33,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from terrastat.session import materialize
+
 COARSE_STEPS = 4096
 SMALL_GROUP_LIMIT = 100_000
 LARGE_GROUP_BROADCAST_LIMIT = 200_000
 APPROX_ACCURACY = 10000
 
-_V, _C, _B, _LO, _HI, _S = "_v", "_c", "_b", "_lo", "_hi", "_s"
-_N, _CUM, _SUM = "_n", "_cum", "_sum"
+_V, _C, _B, _LO, _HI = "_v", "_c", "_b", "_lo", "_hi"
+_N, _CUM = "_n", "_cum"
 _WHICH, _RANK = "_which", "_rank"
 
 
@@ -86,32 +88,36 @@ def median_stats(df: DataFrame, keys: Sequence[str], value: str, small_group_lim
     values for an even count).  Nulls and NaN are ignored; groups without a
     value are absent.
 
-    Groups of at most ``small_group_limit`` values take Spark's exact
-    ``median``, whose buffer then holds at most that many values; larger groups
-    take the histogram selection, which never holds a group in one task.  The
-    large groups are counted first (at most rows / limit of them): with none,
-    the histogram path is left out of the plan; up to
-    ``LARGE_GROUP_BROADCAST_LIMIT`` of them, their keys are broadcast to route
-    the rows without a shuffle; beyond that the routing joins shuffle.
+    One aggregation gives every group its count and mean, whatever its size, and
+    its stored result also says how the median is found.  Groups of at most
+    ``small_group_limit`` values take Spark's exact ``median``, whose buffer then
+    holds at most that many values; larger ones take the histogram selection,
+    which never holds a group in one task.  Both give the same value.  Without
+    large groups the histogram selection is left out of the plan; up to
+    ``LARGE_GROUP_BROADCAST_LIMIT`` of them, their keys are broadcast to route the
+    rows without a shuffle; beyond that the routing joins shuffle.
     """
     k = list(keys)
     vals = df.select(*k, F.col(value).cast("double").alias(_V)).where(F.col(_V).isNotNull() & ~F.isnan(_V))
-    large = vals.groupBy(*k).agg(F.count(F.lit(1)).alias(_N)).where(F.col(_N) > small_group_limit).select(*k)
+    totals = materialize(vals.groupBy(*k).agg(F.count(F.lit(1)).alias("n"), F.avg(_V).alias("mean")))
+    large = totals.where(F.col("n") > small_group_limit).select(*k)
     n_large = large.count()
     if n_large == 0:
-        return _small_group_stats(vals, k)
-    if n_large <= LARGE_GROUP_BROADCAST_LIMIT:
-        large = F.broadcast(large)
-    small = _small_group_stats(vals.join(large, k, "left_anti"), k)
-    return small.unionByName(large_group_median_stats(vals.join(large, k, "left_semi"), k))
+        medians = _small_group_medians(vals, k)
+    else:
+        if n_large <= LARGE_GROUP_BROADCAST_LIMIT:
+            large = F.broadcast(large)
+        small = _small_group_medians(vals.join(large, k, "left_anti"), k)
+        medians = small.unionByName(large_group_medians(vals.join(large, k, "left_semi"), k))
+    return totals.join(medians, k).select(*k, "n", "mean", "median")
 
 
-def _small_group_stats(vals: DataFrame, k: list[str]) -> DataFrame:
-    return vals.groupBy(*k).agg(F.count(F.lit(1)).alias("n"), F.avg(_V).alias("mean"), F.median(_V).alias("median"))
+def _small_group_medians(vals: DataFrame, k: list[str]) -> DataFrame:
+    return vals.groupBy(*k).agg(F.median(_V).alias("median"))
 
 
-def large_group_median_stats(vals: DataFrame, k: list[str]) -> DataFrame:
-    """``median_stats`` by histogram selection, for values in column ``_v``."""
+def large_group_medians(vals: DataFrame, k: list[str]) -> DataFrame:
+    """Exact median per group by histogram selection, for values in column ``_v``."""
     distinct = vals.groupBy(*k, _V).agg(F.count(F.lit(1)).alias(_C)).withColumn(_B, value_bucket(F.col(_V)))
 
     # Histogram per (group, bucket), then per group its buckets in order.
@@ -119,16 +125,14 @@ def large_group_median_stats(vals: DataFrame, k: list[str]) -> DataFrame:
         F.sum(_C).alias(_C),
         F.min(_V).alias(_LO),
         F.max(_V).alias(_HI),
-        F.sum(F.col(_V) * F.col(_C)).alias(_S),
     )
     bucket = F.struct(F.col(_B).alias("b"), F.col(_C).alias("c"), F.col(_LO).alias("lo"), F.col(_HI).alias("hi"))
     groups = hist.groupBy(*k).agg(
         F.sum(_C).alias(_N),
-        F.sum(_S).alias(_SUM),
         F.array_sort(F.collect_list(bucket)).alias("_h"),
     )
     r0, r1 = F.expr(f"({_N} + 1) div 2"), F.expr(f"{_N} div 2 + 1")
-    located = groups.select(*k, _N, _SUM, _locate_ranks(F.col("_h"), r0, r1).alias("_t"))
+    located = groups.select(*k, _locate_ranks(F.col("_h"), r0, r1).alias("_t"))
 
     # A target bucket holding one distinct value answers its rank directly;
     # the others order their distinct values and pick the value at the rank.
@@ -157,17 +161,7 @@ def large_group_median_stats(vals: DataFrame, k: list[str]) -> DataFrame:
     )
     v0 = F.coalesce(F.when(t["lo0"] == t["hi0"], t["lo0"]), F.col("_p0"))
     v1 = F.coalesce(F.when(t["lo1"] == t["hi1"], t["lo1"]), F.col("_p1"))
-    return located.join(picked, k, "left").select(
-        *k,
-        F.col(_N).alias("n"),
-        (F.col(_SUM) / F.col(_N)).alias("mean"),
-        ((v0 + v1) / F.lit(2.0)).alias("median"),
-    )
-
-
-def exact_median(df: DataFrame, keys: Sequence[str], value: str, alias: str = "median") -> DataFrame:
-    """Exact median of ``value`` per group of ``keys`` (see ``median_stats``)."""
-    return median_stats(df, keys, value).select(*keys, F.col("median").alias(alias))
+    return located.join(picked, k, "left").select(*k, ((v0 + v1) / F.lit(2.0)).alias("median"))
 
 
 def approx_median(value: str, accuracy: int = APPROX_ACCURACY) -> F.Column:

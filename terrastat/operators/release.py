@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from terrastat.operators.report import monthly_report, report_cells
+from terrastat.operators.report import monthly_report
+from terrastat.schema import REPORT_KEY, STAT_COLUMNS
 
 CURRENT, REVISED = "current", "revised"
 
@@ -76,19 +77,26 @@ def report_after_release(current: DataFrame, revised: DataFrame, **options) -> D
 
 
 def report_diff(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Cells that differ between two reports: changed, added or removed values."""
-    key = ["annee_mois", "echelle_geo", "code_geo", "column_name"]
-    o = report_cells(old).withColumnRenamed("value", "old_value").withColumn("_in_old", F.lit(True))
-    n = report_cells(new).withColumnRenamed("value", "new_value").withColumn("_in_new", F.lit(True))
-    both = o.join(n, key, "full")
-    in_old = F.col("_in_old").isNotNull()
-    in_new = F.col("_in_new").isNotNull()
+    """Cells that differ between two reports: changed, added or removed values.
+
+    The reports are joined row by row; only then do their cells become rows.
+    """
+    def side(report: DataFrame, name: str) -> DataFrame:
+        return report.select(*REPORT_KEY, F.struct(*[F.col(c).cast("double").alias(c) for c in STAT_COLUMNS]).alias(name))
+
+    both = side(old, "old").join(side(new, "new"), list(REPORT_KEY), "full")
+    cells = [F.struct(F.lit(c).alias("column_name"), F.col(f"old.{c}").alias("old_value"), F.col(f"new.{c}").alias("new_value")) for c in STAT_COLUMNS]
+    in_old, in_new = F.col("old").isNotNull(), F.col("new").isNotNull()
     change = (
         F.when(in_old & in_new & ~F.col("old_value").eqNullSafe(F.col("new_value")), "changed")
         .when(~in_old & F.col("new_value").isNotNull(), "added")
         .when(~in_new & F.col("old_value").isNotNull(), "removed")
     )
-    return both.select(*key, change.alias("change"), "old_value", "new_value").where(F.col("change").isNotNull())
+    return (
+        both.select(*REPORT_KEY, "old", "new", F.inline(F.array(*cells)))
+        .select(*REPORT_KEY, "column_name", change.alias("change"), "old_value", "new_value")
+        .where(F.col("change").isNotNull())
+    )
 
 
 def report_release_diff(current: DataFrame, revised: DataFrame, **options) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from terrastat.functions import period_label
 from terrastat.operators import sales as S
-from terrastat.operators.stats import STAT_KEY, level_statistics
+from terrastat.operators.stats import level_statistics
 from terrastat.session import materialize
 from terrastat.schema import (
     GEO_LEVELS,
@@ -108,23 +108,3 @@ def report_long(report: DataFrame, slugs: dict[int, str] = TYPE_SLUGS) -> DataFr
         for code, slug in slugs.items()
     ]
     return report.select("annee_mois", "echelle_geo", "code_geo", F.inline(F.array(*entries)))
-
-
-def report_cells(report: DataFrame) -> DataFrame:
-    """The nine statistics cells of each report row, as (key, column_name, value)."""
-    stat_cols = [c for c in REPORT_COLUMNS if c[:3] in ("nb_", "moy", "med")]
-    cells = [F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value")) for c in stat_cols]
-    return report.select("annee_mois", "echelle_geo", "code_geo", F.inline(F.array(*cells)))
-
-
-__all__ = [
-    "STAT_KEY",
-    "monthly_report",
-    "pivot_by_type",
-    "report_cells",
-    "report_from_stats",
-    "report_long",
-    "report_order",
-    "report_sort_keys",
-    "transfer_years",
-]

@@ -188,8 +188,14 @@ def priced_from_summary(summary: DataFrame, strict: bool = False) -> DataFrame:
 
 
 def priced_sales(sales: DataFrame, strict: bool = False, min_rows: int = MULTITYPE_MIN_ROWS) -> DataFrame:
-    """One priced row per sale, from sale rows (see ``sale_rows``)."""
-    return priced_from_summary(sale_summary(sales, min_rows), strict)
+    """One priced row per sale, from sale rows (see ``sale_rows``).
+
+    The rows of a sale are brought together once; both aggregations of its
+    summary then run in place.  Rows without an id are never priced and would
+    all meet in one task, so they are left out first.
+    """
+    together = sales.where(F.col("id_mutation").isNotNull()).repartition(*K)
+    return priced_from_summary(sale_summary(together, min_rows), strict)
 
 
 def sale_funnel(summary: DataFrame, years: DataFrame) -> DataFrame:

@@ -27,45 +27,25 @@ STAT_KEY = ["echelle_geo", "code_geo", "source_year", "month", "code_type_local"
 LONG_COLUMNS = STAT_KEY + ["nb_ventes", "moy_prix_m2", "med_prix_m2"]
 
 
-def _level_items(levels: Sequence[tuple[str, str]], national: bool, local_flag, national_flag) -> F.Column:
-    labelled = F.col("type_local").isNotNull()
-    items = [
-        F.struct(
-            F.lit(name).alias("echelle_geo"),
-            F.when(labelled, F.col(code)).alias("code_geo"),
-            local_flag.alias("_w"),
-        )
-        for name, code in levels
-    ]
-    if national:
-        items.append(F.struct(F.lit(NATION[0]).alias("echelle_geo"), F.lit(NATION[1]).alias("code_geo"), national_flag.alias("_w")))
-    return F.inline(F.array(*items))
-
-
 def expand_levels(
     df: DataFrame,
-    measure: str,
+    measures: Sequence[str],
     levels: Sequence[tuple[str, str]] = GEO_LEVELS,
     national: bool = True,
     types: Iterable[int] = REPORTED_TYPES,
-    local_flag=None,
-    national_flag=None,
 ) -> DataFrame:
     """One row per input row of a reported type and month, per level it falls in.
 
-    Output: ``STAT_KEY``, ``measure`` and ``_w`` (a per-level flag).
+    Output: ``STAT_KEY`` and ``measures``.  Rows without a type label or without a
+    code at a level do not appear there; the nation has every row.
     """
-    local_flag = F.lit(True) if local_flag is None else local_flag
-    national_flag = F.lit(True) if national_flag is None else national_flag
+    labelled = F.col("type_local").isNotNull()
+    places = [F.struct(F.lit(name).alias("echelle_geo"), F.when(labelled, F.col(code)).alias("code_geo")) for name, code in levels]
+    if national:
+        places.append(F.struct(F.lit(NATION[0]).alias("echelle_geo"), F.lit(NATION[1]).alias("code_geo")))
     kept = df.where(F.col("code_type_local").isin(list(types)) & in_report_period("month"))
-    exploded = kept.select(
-        "source_year",
-        "month",
-        "code_type_local",
-        F.col(measure),
-        _level_items(levels, national, local_flag, national_flag),
-    )
-    return exploded.where(F.col("code_geo").isNotNull()).select(*STAT_KEY, measure, "_w")
+    exploded = kept.select("source_year", "month", "code_type_local", *measures, F.inline(F.array(*places)))
+    return exploded.where(F.col("code_geo").isNotNull()).select(*STAT_KEY, *measures)
 
 
 def count_rows(
@@ -77,19 +57,21 @@ def count_rows(
 ) -> DataFrame:
     """Sale rows per level key: rows with a price below the nation, all rows at the nation.
 
-    With ``years``, every national (file year, month, type) gets a row, with a
-    count of 0 when it has no sale row: the month spine is added to the
-    aggregated rows instead of being joined afterwards.
+    The rows are counted once by everything that decides their levels, and only
+    these counts are expanded and added up.  With ``years``, every national (file
+    year, month, type) gets a row, with a count of 0 when it has no sale row: the
+    month spine is added to the counts instead of being joined afterwards.
     """
-    rows = expand_levels(
-        sales,
-        "valeur_fonciere",
-        levels,
-        national,
-        types,
-        local_flag=F.col("valeur_fonciere").isNotNull(),
-        national_flag=F.lit(True),
+    codes = [code for _, code in levels]
+    # Only whether there is a label matters here, not which.
+    label = F.when(F.col("type_local").isNotNull(), F.lit("")).alias("type_local")
+    counted = (
+        sales.where(F.col("code_type_local").isin(list(types)) & in_report_period("month"))
+        .groupBy("source_year", "month", "code_type_local", label, *codes)
+        .agg(F.count(F.lit(1)).alias("_all"), F.count("valeur_fonciere").alias("_priced"))
     )
+    rows = expand_levels(counted, ["_all", "_priced"], levels, national, types)
+    rows = rows.select(*STAT_KEY, F.when(F.col("echelle_geo") == NATION[0], F.col("_all")).otherwise(F.col("_priced")).alias("_n"))
     if national and years is not None:
         spine = month_spine(years, types).select(
             F.lit(NATION[0]).alias("echelle_geo"),
@@ -97,11 +79,10 @@ def count_rows(
             "source_year",
             "month",
             "code_type_local",
-            F.lit(None).cast("double").alias("valeur_fonciere"),
-            F.lit(False).alias("_w"),
+            F.lit(0).cast("long").alias("_n"),
         )
         rows = rows.unionByName(spine)
-    return rows.groupBy(*STAT_KEY).agg(F.count_if(F.col("_w")).alias("nb_ventes"))
+    return rows.groupBy(*STAT_KEY).agg(F.sum("_n").alias("nb_ventes"))
 
 
 def price_stats(
@@ -112,7 +93,7 @@ def price_stats(
     approximate: bool = False,
 ) -> DataFrame:
     """Rounded mean and median price per m2 per level key, over priced sales."""
-    rows = expand_levels(priced, "prix_m2", levels, national, types)
+    rows = expand_levels(priced, ["prix_m2"], levels, national, types)
     if approximate:
         agg = rows.groupBy(*STAT_KEY).agg(
             F.avg("prix_m2").alias("_mean"),
@@ -175,7 +156,7 @@ def national_monthly_stats(sales: DataFrame, priced: DataFrame, years: DataFrame
 
 def department_median_price(priced: DataFrame, types=REPORTED_TYPES) -> DataFrame:
     """Rounded exact median price per m2 per file year, month, department and type."""
-    rows = expand_levels(priced, "prix_m2", (("departement", "code_departement"),), national=False, types=types)
+    rows = expand_levels(priced, ["prix_m2"], (("departement", "code_departement"),), national=False, types=types)
     return median_stats(rows, STAT_KEY, "prix_m2").select(
         "source_year",
         "month",

@@ -1,9 +1,9 @@
 """Jobs that write tables: ingestion, quarantines, re-issues and the report file.
 
 Every job writes with Spark's commit protocol, so a failed task or a lost
-executor leaves no partial output, and a rerun gives the same result:
-partitioned tables are rewritten with dynamic partition overwrite, which
-replaces exactly the partitions the job produces and leaves the others.
+executor leaves no partial output, and a rerun gives the same result: a job
+replaces the partitions of all file years that it covers, also those that come
+out empty, and leaves the others.
 Output paths are arguments; no job deletes a path it did not create.
 """
 
@@ -19,6 +19,7 @@ from terrastat.operators import release as REL
 from terrastat.operators import report as R
 from terrastat.operators import sales as S
 from terrastat.sources import csv_lines as C
+from terrastat.session import staged
 from terrastat.sources import report_csv as RC
 
 
@@ -31,6 +32,25 @@ def _overwrite_partitions(df: DataFrame, path: str, *partition_cols: str) -> Non
     )
 
 
+def _replace_years(df: DataFrame, path: str, years: Iterable[int | None]) -> None:
+    """Replace the partitions of ``years`` in the table at ``path`` by the rows of ``df``.
+
+    A dynamic overwrite leaves the partition of a year without new rows as it was,
+    so such a year gets an empty file instead.
+    """
+    df = staged(df, "years")
+    _overwrite_partitions(df, path, "source_year")
+    filled = {r[0] for r in df.select("source_year").distinct().collect()}
+    for year in sorted(set(years) - filled, key=str):
+        folder = f"{path.rstrip('/')}/source_year={'__HIVE_DEFAULT_PARTITION__' if year is None else year}"
+        df.drop("source_year").limit(0).coalesce(1).write.mode("overwrite").parquet(folder)
+
+
+def file_years(df: DataFrame) -> list[int | None]:
+    """The file years of a table (few); of an empty table, the null year."""
+    return [r[0] for r in df.select("source_year").distinct().collect()] or [None]
+
+
 def require_years(lines: DataFrame, years: Iterable[int]) -> None:
     """Fail when a requested file year has no raw file."""
     wanted = sorted({int(y) for y in years})
@@ -49,25 +69,23 @@ def ingest_csv(
     """Read raw CSV lines into a typed table partitioned by ``source_year`` and a
     quarantine of rejected lines; a requested year without a file is an error.
 
-    The classification is computed once and written to both outputs from one
-    plan; rerunning replaces the same year partitions.
+    The lines are parsed once and stored; both outputs are written from there.
+    Ingesting a year again replaces all its rows in both tables.
     """
     if years is not None:
         require_years(lines, years)
         lines = lines.where(C.file_year("file_path").isin([int(y) for y in years]))
-    classified = C.classify_lines(lines).cache()
-    try:
-        _overwrite_partitions(C.typed_rows(classified), typed_path, "source_year")
-        rejected = C.quarantined(classified).withColumn("source_year", C.file_year("file_path"))
-        _overwrite_partitions(rejected, quarantine_path, "source_year")
-    finally:
-        classified.unpersist()
+    rejected_text = F.when(F.col("reason").isNotNull(), F.col("line"))
+    parsed = staged(C.classify_lines(lines).withColumn("line", rejected_text), "parsed-lines")
+    covered = file_years(lines.select(C.file_year("file_path").alias("source_year")))
+    _replace_years(C.typed_rows(parsed), typed_path, covered)
+    _replace_years(C.quarantined(parsed).withColumn("source_year", C.file_year("file_path")), quarantine_path, covered)
 
 
 def write_undated_sale_rows(transfers: DataFrame, path: str) -> None:
     """Write the sale rows that no report period can hold to a quarantine table."""
     undated = Q.undated_sale_rows(S.sale_rows(transfers, extra=["date_mutation"]))
-    _overwrite_partitions(undated, path, "source_year")
+    _replace_years(undated, path, file_years(transfers))
 
 
 def store_transfers(transfers: DataFrame, path: str) -> None:

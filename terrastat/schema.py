@@ -124,6 +124,7 @@ REPORT_COLUMNS = (
     + tuple(prefix + slug for prefix in STAT_PREFIXES for slug in REPORT_SLUG_ORDER)
     + ("echelle_geo", "annee_mois")
 )
+STAT_COLUMNS = tuple(c for c in REPORT_COLUMNS if c.startswith(STAT_PREFIXES))
 REPORT_KEY = ("annee_mois", "echelle_geo", "code_geo")
 REPORT_SCHEMA = T.StructType(
     [

@@ -76,14 +76,21 @@ def materialize(df: DataFrame) -> DataFrame:
 
     This cuts the lineage: later stages (and their retries after an executor
     loss) read the written copy instead of recomputing the shuffles above it,
-    and plans built on it stay small.  Without a configured checkpoint folder
-    the plan is returned unchanged and stays lazy.
+    and plans built on it stay small.  A cluster session without a checkpoint
+    folder is an error.
     """
-    if checkpoint_dir(df.sparkSession) is None:
-        return df
+    checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """Like ``materialize``, but as a parquet table, whose size the planner knows:
+    it can then broadcast a small table without first shuffling what it joins."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Spread a DataFrame with fewer partitions than the cluster's cores over
     all of them (round robin) before CPU-heavy per-row work; wider inputs are

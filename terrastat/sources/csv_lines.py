@@ -6,11 +6,11 @@ mix columns.  Instead every line is kept as text with its file and line number
 (``file_path``, ``line_no``, ``line``), each file's line 1 is its header, and
 fields are bound to columns by the header's names.
 
-Parsing stays inside the JVM: a field split on commas outside double quotes
-(a regular expression), quote removal with ``transform``, header positions with
-``array_position`` and typed casts.  A file's header travels with its lines
-through a join on ``file_path``; the header side has one row per file, which
-adaptive execution broadcasts when its measured size allows.
+Parsing stays inside the JVM: a line is cut into fields by one regular
+expression that accounts for every character, header positions are found with
+``array_position``, and fields are cast by type.  The header lines are stored as a
+small table first, so the planner knows their size and sends them to the lines
+instead of shuffling the lines by file.
 
 A line is accepted when it is not blank, differs from its file's header, has no
 unclosed quote, has as many fields as the header and every number field is a
@@ -26,14 +26,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terrastat.functions import is_blank
-from terrastat.session import spread
+from terrastat.session import spread, staged
 from terrastat.schema import CSV_COLUMNS, CSV_NUMBER_COLUMNS, NULL_TOKENS, REQUIRED_CSV_COLUMNS
 from terrastat.sources.text import numbered_lines
 
-# One field with the comma before it (a comma is put in front of the line): a
-# quoted field (doubled quotes inside) or a run of non-commas; possessive
-# quantifiers keep the scan linear.
-_FIELD = r',("(?:[^"]++|"")*+"|[^,]*+)'
+# One field with the comma before it (a comma is put in front of the line): a field
+# in quotes (doubled quotes inside) with any text after the closing quote, a quoted
+# field that never closes, or a run of non-commas, in which a quote is plain text.
+# Possessive quantifiers keep the scan linear.
+_FIELD = r',("(?:[^"]++|"")*+"[^,]*+|"(?:[^"]++|"")*+\z|[^,]*+)'
+_CLOSED = r'(?s)\A"((?:[^"]++|"")*+)"(.*)\z'
 _DECIMAL = r"^-?[0-9]+(\.[0-9]*)?$"
 _YEAR = r"full_([0-9]{4})"
 
@@ -52,20 +54,28 @@ def split_header(line: Column) -> Column:
     return F.split(line, ",", -1)
 
 
+def raw_fields(line: Column) -> Column:
+    """Fields of a data line with their quotes: commas outside quotes separate."""
+    plain = ~line.contains('"')
+    return F.when(plain, F.split(line, ",", -1)).otherwise(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1))
+
+
+def unclosed(field: Column) -> Column:
+    """True for a raw field whose opening quote has no closing one."""
+    return field.startswith('"') & ~field.rlike(_CLOSED)
+
+
 def split_fields(line: Column) -> Column:
-    """Fields of a data line: commas outside quotes separate, quotes are removed.
+    """Fields of a data line without their quotes.
 
-    Lines without a quote are split on commas; the others are tokenised in one
-    left-to-right regular-expression pass.
+    A doubled quote inside quotes is one quote; text after a closing quote is kept.
     """
-    raw = F.when(~line.contains('"'), F.split(line, ",", -1)).otherwise(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1))
 
     def unquote(field: Column) -> Column:
-        quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
-        inner = F.regexp_replace(F.substring(field, F.lit(2), F.length(field) - 2), '""', '"')
-        return F.when(quoted, inner).otherwise(field)
+        inner = F.regexp_replace(F.regexp_extract(field, _CLOSED, 1), '""', '"')
+        return F.when(field.startswith('"'), F.concat(inner, F.regexp_extract(field, _CLOSED, 2))).otherwise(field)
 
-    return F.transform(raw, unquote)
+    return F.transform(raw_fields(line), unquote)
 
 
 def null_token(field: Column) -> Column:
@@ -80,22 +90,20 @@ def _field(fields: Column, header: Column, name: str) -> Column:
 
 def with_headers(lines: DataFrame) -> DataFrame:
     """Attach each file's header line to its other lines."""
-    headers = lines.where(F.col("line_no") == 1).select("file_path", F.col("line").alias("_header_line"))
+    headers = staged(lines.where(F.col("line_no") == 1).select("file_path", F.col("line").alias("_header_line")), "headers")
     body = lines.where(F.col("line_no") != 1)
     return body.join(headers, "file_path", "left")
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
-    """Every line but the headers, with its parsed fields and a rejection reason.
+    """Every line but the headers: typed, or with the reason for its rejection.
 
-    Columns: ``file_path``, ``line_no``, ``line``, ``_header``, ``_fields`` and
-    ``reason`` (null for an accepted line).
+    Columns: ``TYPED_COLUMNS`` (null fields in a rejected line), ``reason`` (null for
+    an accepted line) and ``line`` (its text).
     """
-    df = with_headers(spread(lines))
-    header = split_header(F.col("_header_line"))
-    fields = split_fields(F.col("line"))
-    quotes = F.length(F.col("line")) - F.length(F.regexp_replace(F.col("line"), '"', ""))
-    df = df.select("file_path", "line_no", "line", "_header_line", header.alias("_header"), fields.alias("_fields"), quotes.alias("_quotes"))
+    df = with_headers(spread(lines)).select(
+        "file_path", "line_no", "line", "_header_line", split_header(F.col("_header_line")).alias("_header"), split_fields(F.col("line")).alias("_fields")
+    )
     # Parse once per line: the columns below are produced by a one-row
     # generator, so filters on them (the reason, or later the month) stay
     # above it instead of being pushed down with the parsing inlined into them.
@@ -103,30 +111,23 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     for name in CSV_NUMBER_COLUMNS:
         value = null_token(_field(F.col("_fields"), F.col("_header"), name))
         bad_number = bad_number | (value.isNotNull() & ~value.rlike(_DECIMAL))
+    line = F.col("line")
     reason = (
-        F.when(is_blank(F.col("line")), "blank")
-        .when(F.col("line") == F.col("_header_line"), "header")
-        .when(F.col("_quotes") % 2 == 1, "unclosed_quote")
+        F.when(is_blank(line), "blank")
+        .when(line == F.col("_header_line"), "header")
+        .when(line.contains('"') & F.exists(raw_fields(line), unclosed), "unclosed_quote")
         .when(F.size("_fields") != F.size("_header"), "field_count")
         .when(bad_number, "bad_number")
     )
-    parsed = F.struct(
-        F.col("file_path"), F.col("line_no"), F.col("line"), F.col("_header"), F.col("_fields"), reason.alias("reason")
-    )
-    return df.select(F.inline(F.array(parsed)))
-
-
-def typed_rows(classified: DataFrame) -> DataFrame:
-    """Accepted lines bound by header name to typed transfer columns.
-
-    Each column's header position is computed first, in its own step, so the
-    typed fields are plain array lookups.
-    """
-    ok = classified.where(F.col("reason").isNull())
-    positions = ok.select(
+    parsed = F.struct("file_path", "line_no", "line", "_header", "_fields", reason.alias("reason"))
+    # Each column's header position is found first, in its own step, so the typed
+    # fields are plain array lookups.
+    placed = df.select(F.inline(F.array(parsed))).select(
         "file_path",
         "line_no",
-        "_fields",
+        "line",
+        "reason",
+        F.when(F.col("reason").isNull(), F.col("_fields")).alias("_fields"),
         *[F.array_position(F.col("_header"), F.lit(name)).cast("int").alias(f"_p{i}") for i, (name, _) in enumerate(CSV_COLUMNS)],
     )
     cols = []
@@ -138,7 +139,12 @@ def typed_rows(classified: DataFrame) -> DataFrame:
         elif kind == "int":
             value = value.try_cast("double").try_cast("int")
         cols.append(value.alias(name))
-    return positions.select("file_path", "line_no", file_year("file_path").alias("source_year"), *cols)
+    return placed.select("file_path", "line_no", file_year("file_path").alias("source_year"), *cols, "reason", "line")
+
+
+def typed_rows(classified: DataFrame) -> DataFrame:
+    """Accepted lines as typed transfer rows."""
+    return classified.where(F.col("reason").isNull()).select(*TYPED_COLUMNS)
 
 
 def quarantined(classified: DataFrame) -> DataFrame:
@@ -146,12 +152,6 @@ def quarantined(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
 
 
-def ingest_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Typed rows and quarantined lines of raw CSV lines, from one classification."""
-    classified = classify_lines(lines)
-    return typed_rows(classified), quarantined(classified)
-
-
 def schema_check(lines: DataFrame, required: Iterable[str] = REQUIRED_CSV_COLUMNS) -> DataFrame:
     """Per file: header width, required columns it lacks (sorted) and extra columns (in order)."""
     req = F.array(*[F.lit(c) for c in required])

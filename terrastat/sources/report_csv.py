@@ -4,19 +4,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from terrastat.operators.report import report_sort_keys
 from terrastat.schema import REPORT_COLUMNS
 from terrastat.sources.text import numbered_lines
 
 
+def whole_number(value: F.Column) -> F.Column:
+    """Digits of a whole number of any size, never in scientific notation."""
+    short = F.abs(value) < 1e18
+    return F.when(short, F.when(short, value).cast("long").cast("string")).when(value.isNotNull(), F.format_string("%.0f", value.cast("double")))
+
+
 def report_for_csv(report: DataFrame) -> DataFrame:
     """Report columns in file order, statistics as whole numbers (``12000000``, never ``1.2E7``)."""
     cols = []
     for name in REPORT_COLUMNS:
         if name.startswith(("nb_", "moy_", "med_")):
-            cols.append(F.col(name).cast("long").alias(name))
+            cols.append(whole_number(F.col(name)).alias(name))
         else:
             cols.append(F.col(name))
     return report.select(*cols)
@@ -50,6 +55,3 @@ def report_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of the report file written in ``folder``."""
     lines = numbered_lines(spark, f"{folder.rstrip('/')}/*.csv")
     return lines.select("line_no", "line")
-
-
-LINE_SCHEMA = T.StructType([T.StructField("line_no", T.LongType()), T.StructField("line", T.StringType())])

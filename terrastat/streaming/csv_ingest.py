@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from terrastat.session import staged
 from terrastat.sources import csv_lines as C
 from terrastat.sources.text import number_lines
 
@@ -32,19 +33,10 @@ def _relative(lines: DataFrame) -> DataFrame:
 def ingest_batch(batch: DataFrame, typed_path: str, quarantine_path: str) -> None:
     """Parse one micro-batch of whole files and replace their output partitions."""
     lines = _relative(number_lines(batch))
-    classified = C.classify_lines(lines).withColumn("source_year", C.file_year("file_path")).persist()
-    try:
-        typed = C.typed_rows(classified.drop("source_year"))
-        rejected = C.quarantined(classified).withColumn("source_year", C.file_year("file_path"))
-        for df, path in ((typed, typed_path), (rejected, quarantine_path)):
-            (
-                df.write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy(*PARTITIONS)
-                .parquet(path)
-            )
-    finally:
-        classified.unpersist()
+    parsed = staged(C.classify_lines(lines), "landed-lines")
+    rejected = C.quarantined(parsed).withColumn("source_year", C.file_year("file_path"))
+    for df, path in ((C.typed_rows(parsed), typed_path), (rejected, quarantine_path)):
+        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*PARTITIONS).parquet(path)
 
 
 def start_csv_ingest(

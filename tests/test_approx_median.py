@@ -21,7 +21,7 @@ def test_approx_medians_within_rank_bounds(spark, data_dir):
     non_median = [c for c in exact.columns if not c.startswith("med_")]
     assert spark_rows(exact.select(*non_median)) == spark_rows(approx.select(*non_median))
 
-    rows = expand_levels(S.priced_sales(S.sale_rows(t)), "prix_m2")
+    rows = expand_levels(S.priced_sales(S.sale_rows(t)), ["prix_m2"])
     values = {}
     for r in rows.collect():
         key = (f"{r.source_year:04d}-{r.month:02d}", r.echelle_geo, r.code_geo, r.code_type_local)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from terrastat.operators import release as REL
 from terrastat.operators import report as R
 from terrastat.plans import jobs as J
-from terrastat.schema import REPORT_SCHEMA
+from terrastat.schema import REPORT_SCHEMA, STAT_COLUMNS
 from terrastat.sources.tables import read_table
 
 
@@ -17,6 +17,12 @@ def tables(spark, data_dir, scale="sf0.001"):
     return read_table(spark, folder, "transfer_rows"), read_table(spark, folder, "revised_rows")
 
 
+def cells(report):
+    """One row per statistic of each report row."""
+    stats = [F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value")) for c in STAT_COLUMNS]
+    return report.select("annee_mois", "echelle_geo", "code_geo", F.inline(F.array(*stats)))
+
+
 def test_merge_replaces_covered_years_whole(spark, data_dir):
     current, revised = tables(spark, data_dir)
     merged = REL.release_merge(current, revised)
@@ -58,8 +64,8 @@ def test_report_after_release_keeps_uncovered_years(spark, data_dir):
 def test_report_diff_covers_exactly_the_changed_cells(spark, data_dir):
     current, revised = tables(spark, data_dir)
     diff = REL.report_release_diff(current, revised)
-    old = R.report_cells(R.monthly_report(current))
-    new = R.report_cells(REL.report_after_release(current, revised))
+    old = cells(R.monthly_report(current))
+    new = cells(REL.report_after_release(current, revised))
     key = ["annee_mois", "echelle_geo", "code_geo", "column_name"]
     joined = old.alias("o").join(new.alias("n"), key, "full")
     differs = joined.where(~F.col("o.value").eqNullSafe(F.col("n.value")))
