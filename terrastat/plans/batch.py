@@ -2,13 +2,17 @@
 
 Each function takes a session and the folder holding the parquet tables
 (``transfer_rows``, ``revised_rows``, ``transfer_lines``) and returns a lazy
-DataFrame; nothing is collected.  They are thin compositions of the operators,
-meant as the entry points a scheduler calls.
+DataFrame; nothing is collected.  Jobs that store tables return what they stored.
+They are thin compositions of the operators, meant as the entry points a
+scheduler calls.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from terrastat.operators import legacy as LEG
 from terrastat.operators import quality as Q
@@ -17,15 +21,16 @@ from terrastat.operators import report as R
 from terrastat.operators import sales as S
 from terrastat.operators import stats as ST
 from terrastat.sources import csv_lines as C
-from terrastat.schema import REPORT_COLUMNS, REPORT_SCHEMA
+from terrastat.schema import CSV_COLUMNS, REPORT_COLUMNS, REPORT_SCHEMA, REPORTED_TYPES, TRANSFER_SCHEMA
 from terrastat.sources import report_csv as RC
-from terrastat.sources.tables import read_table
+from terrastat.sources.tables import read_table, read_transfers, read_years
 from terrastat.session import materialize, scratch_path
 from terrastat.plans import jobs as J
 
 TRANSFERS = "transfer_rows"
 REVISED = "revised_rows"
 LINES = "transfer_lines"
+TYPED_SCHEMA = "file_path string, line_no long, source_year int, " + ", ".join(f"{name} {kind}" for name, kind in CSV_COLUMNS)
 
 
 def _transfers(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,8 +84,6 @@ def sale_funnel(spark: SparkSession, folder: str) -> DataFrame:
 
 def sale_pricing_status(spark: SparkSession, folder: str) -> DataFrame:
     """Why each sale does or does not enter the report's prices."""
-    from terrastat.schema import REPORTED_TYPES
-
     return S.pricing_status(S.sale_summary(_sales(spark, folder)), REPORTED_TYPES)
 
 
@@ -102,19 +105,20 @@ def department_median_price(spark: SparkSession, folder: str) -> DataFrame:
     return ST.department_median_price(materialize(S.priced_sales(_sales(spark, folder))))
 
 
-def publish_report(spark: SparkSession, report: DataFrame, name: str) -> DataFrame:
-    """Store a report (partitioned by period) and write it as one CSV file, in a
-    new folder below the checkpoint root; returns the stored report."""
-    out = scratch_path(spark, name)
+def publish_report(spark: SparkSession, report: DataFrame, out: str) -> DataFrame:
+    """Store a report below ``out``: as a table partitioned by period (``table``) and
+    as one CSV file (``csv``); returns the stored report."""
     J.store_report(report, f"{out}/table")
     stored = spark.read.schema(REPORT_SCHEMA).parquet(f"{out}/table").select(*REPORT_COLUMNS)
     RC.write_report(stored, f"{out}/csv")
     return stored
 
 
-def monthly_report(spark: SparkSession, folder: str) -> DataFrame:
-    """The monthly report over every file year, stored and written as one CSV file."""
-    return publish_report(spark, R.monthly_report(_transfers(spark, folder)), "monthly-report")
+def monthly_report(spark: SparkSession, folder: str, years: Iterable[int] | None = None, out: str | None = None) -> DataFrame:
+    """The monthly report over every file year, or the given ones, stored and written as
+    one CSV file below ``out`` (a new folder below the checkpoint folder if not given)."""
+    transfers = read_transfers(spark, f"{folder.rstrip('/')}/{TRANSFERS}.parquet", years)
+    return publish_report(spark, R.monthly_report(transfers), out or scratch_path(spark, "monthly-report"))
 
 
 def strict_monthly_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -136,12 +140,15 @@ def _csv_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, LINES)
 
 
-def ingest_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed transfer rows read by header name from raw CSV lines, written as a
-    table partitioned by file year next to the quarantine of rejected lines."""
-    out = scratch_path(spark, "ingest")
-    J.ingest_csv(_csv_lines(spark, folder), f"{out}/typed", f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/typed").select(*C.TYPED_COLUMNS)
+def ingest_csv_lines(spark: SparkSession, folder: str, years: Iterable[int] | None = None, out: str | None = None) -> DataFrame:
+    """Typed transfer rows read by header name from raw CSV lines.
+
+    They are written below ``out`` as a table partitioned by file year (``typed``), next to
+    the rejected lines (``quarantine``).  A given year without a file is an error.
+    """
+    out = out or scratch_path(spark, "ingest")
+    J.ingest_csv(_csv_lines(spark, folder), f"{out}/typed", f"{out}/quarantine", years)
+    return read_years(spark, f"{out}/typed", TYPED_SCHEMA).select(*C.TYPED_COLUMNS)
 
 
 def quarantined_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -154,14 +161,29 @@ def csv_schema_check(spark: SparkSession, folder: str) -> DataFrame:
     return C.schema_check(_csv_lines(spark, folder))
 
 
+def _report_from_lines(spark: SparkSession, lines: DataFrame, out: str, years: Iterable[int] | None = None) -> DataFrame:
+    J.ingest_csv(lines, f"{out}/typed", f"{out}/quarantine", years)
+    typed = read_years(spark, f"{out}/typed", TYPED_SCHEMA)
+    if years is not None:
+        typed = typed.where(F.col("source_year").isin([int(y) for y in years]))
+    return publish_report(spark, R.monthly_report(typed.withColumn("row_ord", C.file_order(typed))), out)
+
+
 def report_from_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The monthly report computed straight from raw CSV lines: the lines are
     ingested (typed table and quarantine), then the report is stored and
     written as one CSV file."""
-    out = scratch_path(spark, "csv-report")
-    J.ingest_csv(_csv_lines(spark, folder), f"{out}/typed", f"{out}/quarantine")
-    typed = spark.read.parquet(f"{out}/typed")
-    return publish_report(spark, R.monthly_report(typed.withColumn("row_ord", C.file_order(typed))), "csv-report")
+    return _report_from_lines(spark, _csv_lines(spark, folder), scratch_path(spark, "csv-report"))
+
+
+def report_from_csv_files(spark: SparkSession, files: str, out: str, years: Iterable[int] | None = None) -> DataFrame:
+    """The monthly report from a folder of raw yearly files (``full_YYYY/*.csv``).
+
+    Below ``out`` this writes the typed rows (``typed``), the rejected lines
+    (``quarantine``), the report as a table (``table``) and as one CSV file (``csv``).
+    With ``years`` only these file years are read; one without a file is an error.
+    """
+    return _report_from_lines(spark, C.read_csv_lines(spark, files), out, years)
 
 
 def column_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -203,7 +225,7 @@ def undated_sale_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Sale rows that no report period can hold, written to a quarantine table."""
     out = scratch_path(spark, "undated")
     J.write_undated_sale_rows(_transfers(spark, folder), out)
-    return spark.read.parquet(out).select("row_ord", "source_year", "id_mutation", "date_mutation", "reason")
+    return read_years(spark, out, "row_ord long, source_year int, id_mutation string, date_mutation string, reason string")
 
 
 def _revised(spark: SparkSession, folder: str) -> DataFrame:
@@ -211,8 +233,12 @@ def _revised(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def release_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """Transfer rows after the re-issue, with their origin."""
-    return REL.release_merge(_transfers(spark, folder), _revised(spark, folder))
+    """The stored transfer table after the re-issue replaced the file years it covers,
+    each row with its origin."""
+    table = scratch_path(spark, "released-transfers")
+    J.store_transfers(_transfers(spark, folder).withColumn("origin", F.lit(REL.CURRENT)), table)
+    merged = J.apply_release(spark, table, _revised(spark, folder).withColumn("origin", F.lit(REL.REVISED)))
+    return merged.select("origin", *TRANSFER_SCHEMA.names)
 
 
 def release_changed_sales(spark: SparkSession, folder: str) -> DataFrame:
@@ -221,8 +247,13 @@ def release_changed_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def report_after_release(spark: SparkSession, folder: str) -> DataFrame:
-    """The monthly report after the re-issue is applied."""
-    return REL.report_after_release(_transfers(spark, folder), _revised(spark, folder))
+    """The stored monthly report after the re-issue: only the file years that it covers
+    are computed again."""
+    current, revised = _transfers(spark, folder), _revised(spark, folder)
+    path = scratch_path(spark, "released-report")
+    J.store_report(R.monthly_report(current), path)
+    J.refresh_report_years(revised, revised.select("source_year").distinct(), path)
+    return spark.read.schema(REPORT_SCHEMA).parquet(path).select(*REPORT_COLUMNS)
 
 
 def report_release_diff(spark: SparkSession, folder: str) -> DataFrame:

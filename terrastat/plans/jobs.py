@@ -107,9 +107,9 @@ def apply_release(spark: SparkSession, table_path: str, revised: DataFrame) -> D
 def store_report(report: DataFrame, path: str) -> None:
     """Store a report partitioned by period (replacing only its periods).
 
-    Rows are first clustered by period, so each period is one file instead of
-    one file per writing task."""
-    _overwrite_partitions(report.repartition("annee_mois"), path, "annee_mois")
+    Rows are first clustered by period, so a period is one file instead of one
+    per writing task; adaptive execution splits a period that is too large."""
+    _overwrite_partitions(report.hint("rebalance", "annee_mois"), path, "annee_mois")
 
 
 def refresh_report_years(transfers_after: DataFrame, years: DataFrame, report_path: str) -> None:
@@ -119,7 +119,7 @@ def refresh_report_years(transfers_after: DataFrame, years: DataFrame, report_pa
     periods of those years replaces their whole content; area-months that no
     longer qualify disappear and the other years' periods stay untouched.
     """
-    report = R.monthly_report(REL.in_years(transfers_after, F.broadcast(years)))
+    report = R.monthly_report(REL.in_years(transfers_after, years))
     store_report(report, report_path)
 
 

@@ -13,6 +13,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def read_years(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read a table partitioned by ``source_year``; one without rows is an empty table."""
+    table = spark.read.schema(schema).parquet(path)
+    return table.select([f.split()[0] for f in schema.split(", ")])
+
+
 def read_transfers(spark: SparkSession, path: str, years: Iterable[int] | None = None) -> DataFrame:
     """Read a stored transfer table, optionally keeping only some file years.
 
