@@ -73,8 +73,9 @@ def _item_tables(benchmark: DataFrame, similarity: float, id_col: str, text_col:
         .select("shingle", "offset", "length").distinct()
     )
     shingles = weighted.groupBy("key").agg(F.collect_list(F.struct("shingle", "weight")).alias("item_shingles"), F.sum("weight").alias("item_weight"))
-    known = items.join(shingles, "key").select(
-        "item", F.size("item_words").alias("length"), "item_shingles", "item_weight", simhash(F.transform("item_words", lambda w: F.xxhash64(w))).alias("item_print")
+    known = (
+        items.join(shingles, "key").select("*", F.transform("item_words", lambda w: F.xxhash64(w)).alias("hashes"))
+        .select("item", F.size("item_words").alias("length"), "item_shingles", "item_weight", simhash(F.col("hashes")).alias("item_print"))
     )
     return staged(known, "items"), staged(anchors, "anchors")
 
@@ -113,7 +114,8 @@ def benchmark_matches(
     cut = (
         windows.join(again, "id")
         .select("id", "start", "length", F.slice("words", F.col("start") + 1, F.col("length")).alias("window"))
-        .select("id", "start", "length", "window", simhash(F.transform("window", lambda w: F.xxhash64(w))).alias("print"))
+        .select("*", F.transform("window", lambda w: F.xxhash64(w)).alias("hashes"))
+        .select("id", "start", "length", "window", simhash(F.col("hashes")).alias("print"))
     )
     cut = staged(cut, "cuts")
     near = (
