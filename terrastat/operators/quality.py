@@ -146,3 +146,44 @@ def undated_sale_rows(sales_with_dates: DataFrame) -> DataFrame:
     return sales_with_dates.where(~F.coalesce(in_report_period(month), F.lit(False))).select(
         "row_ord", "source_year", "id_mutation", "date_mutation", reason.alias("reason")
     )
+
+
+def section_nesting(sales: DataFrame) -> DataFrame:
+    """Per file year and municipality, how many sale rows lie in a section that carries
+    another municipality's code, as after a merger."""
+    foreign = F.col("code_section").isNotNull() & ~F.col("code_section").startswith(F.col("code_commune"))
+    return (
+        sales.groupBy("source_year", "code_commune")
+        .agg(F.count("*").alias("n_rows"), F.count_if(F.col("code_section").isNull()).alias("n_no_section"), F.count_if(foreign).alias("n_foreign"))
+        .withColumn("share_foreign", F.col("n_foreign") / F.col("n_rows"))
+    )
+
+
+def municipality_directory(transfers: DataFrame) -> DataFrame:
+    """Each municipality's current name and department, from its latest row, with its
+    former names, former codes (from its parcels) and postal codes.
+
+    The rows are first reduced to the different values of each municipality, so a large
+    city costs no more than its lists.
+    """
+    code = F.col("code_commune")
+    parcel = F.when(~F.col("id_parcelle").startswith(code), F.substring("id_parcelle", 1, 5))
+    different = transfers.groupBy("code_commune", "nom_commune", "code_departement", "ancien_nom_commune", parcel.alias("old_code"), "code_postal").agg(
+        F.max(F.struct("source_year", "row_ord")).alias("latest")
+    )
+    lists = different.groupBy("code_commune").agg(
+        F.max_by(F.struct("nom_commune", "code_departement"), "latest").alias("now"),
+        F.collect_set("nom_commune").alias("names"),
+        F.collect_set("ancien_nom_commune").alias("old_names"),
+        F.collect_set("old_code").alias("old_codes"),
+        F.collect_set("code_postal").alias("postal"),
+    )
+    other_names = F.filter("names", lambda name: name != F.col("now.nom_commune"))
+    return lists.select(
+        "code_commune",
+        "now.nom_commune",
+        "now.code_departement",
+        F.array_sort(F.array_union("old_names", other_names)).alias("anciens_noms"),
+        F.array_sort("old_codes").alias("anciens_codes"),
+        F.array_sort("postal").alias("codes_postaux"),
+    )

@@ -38,7 +38,7 @@ def reference_sql(name: str) -> str:
     priced = "priced_strict" if name in _STRICT else "priced"
     chain = _read("sale_chain.sql").rstrip()
     stats = _read("level_stats.sql").replace("{priced}", priced).rstrip()
-    body = _read(f"{name}.sql")
+    body = _read(f"{name}.sql").replace("{priced}", priced)
     if name in _AFTER_RELEASE:
         chain = _RELEASE_ROWS + chain.replace("FROM transfer_rows", "FROM release_rows")
     return f"WITH\n{chain},\n{stats}\n{body}"

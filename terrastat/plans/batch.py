@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terrastat.operators import legacy as LEG
+from terrastat.operators import prices as P
 from terrastat.operators import quality as Q
 from terrastat.operators import release as REL
 from terrastat.operators import report as R
@@ -228,6 +229,27 @@ def undated_sale_rows(spark: SparkSession, folder: str) -> DataFrame:
     return read_years(spark, out, "row_ord long, source_year int, id_mutation string, date_mutation string, reason string")
 
 
+def section_nesting_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each municipality's sale rows whose section has another municipality's code."""
+    return Q.section_nesting(_sales(spark, folder))
+
+
+def municipality_directory(spark: SparkSession, folder: str) -> DataFrame:
+    """Current and former names and codes of every municipality."""
+    return Q.municipality_directory(_transfers(spark, folder))
+
+
+def sale_price_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales priced outside the 1st to 99th percentile of their department, month and type."""
+    return P.price_outliers(materialize(S.priced_sales(_sales(spark, folder))))
+
+
+def yearly_price_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Twelve-month median prices of every area and type, against a year earlier."""
+    transfers = _transfers(spark, folder)
+    return P.yearly_trend(materialize(S.priced_sales(S.sale_rows(transfers))), R.transfer_years(transfers))
+
+
 def _revised(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, REVISED)
 
