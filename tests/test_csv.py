@@ -1,16 +1,23 @@
 """Raw CSV lines: by-name reading, quarantine reasons, split files, the report file."""
 
 import csv
+import io
 import os
 import re
 
 import duckdb
+import pytest
+from helpers import spark_rows
 from pyspark.sql import functions as F
+from test_golden import transfers
 
+from terrastat.operators import report as R
+from terrastat.plans import batch
 from terrastat.plans import jobs as J
 from terrastat.schema import CSV_COLUMNS, NULL_TOKENS, REPORT_COLUMNS
 from terrastat.sources import csv_lines as C
 from terrastat.sources import report_csv as RC
+from terrastat.sources.tables import read_years
 
 NUMBER = re.compile(r"^-?[0-9]+(\.[0-9]*)?$")
 
@@ -35,7 +42,7 @@ def brute_force(lines):
             if line == header_line:
                 rejected[key] = "header"
                 continue
-            if line.count('"') % 2:
+            if next(csv.reader([line + "\n", '"\n'])) != next(csv.reader([line])):  # a quote is still open
                 rejected[key] = "unclosed_quote"
                 continue
             fields = next(csv.reader([line]))
@@ -150,6 +157,72 @@ def test_ingest_job_writes_partitioned_tables_and_rejects_missing_year(spark, da
         pass
 
 
+def lines_of(spark, *bodies, year=2020):
+    header = "id_mutation,valeur_fonciere,adresse_nom_voie"
+    rows = [(f"full_{year}/a.csv", i, line) for i, line in enumerate([header, *bodies], start=1)]
+    return spark.createDataFrame(rows, "file_path string, line_no long, line string")
+
+
+def test_every_character_of_a_quoted_field_counts(spark):
+    df = lines_of(spark, '"x"y,5,r', 'a"b,5,r', 'a"b,"5,r', '"x""z"" ",5,"""q"""', '"open,5,r')
+    check_lines(spark, df)
+    classified = C.classify_lines(df)
+    assert [r.id_mutation for r in C.typed_rows(classified).orderBy("line_no").collect()] == ["xy", 'a"b', 'x"z" ']
+    assert {r.line_no: r.reason for r in C.quarantined(classified).collect()} == {4: "unclosed_quote", 6: "unclosed_quote"}
+
+
+def test_ingesting_a_year_again_replaces_all_its_rows(spark, workdir):
+    typed, quarantine = f"{workdir}/typed", f"{workdir}/quarantine"
+
+    def ids():
+        good = read_years(spark, typed, "source_year int, id_mutation string")
+        bad = read_years(spark, quarantine, "source_year int, line string")
+        return sorted(map(tuple, good.collect())), sorted(map(tuple, bad.collect()))
+
+    J.ingest_csv(lines_of(spark, "other,1,r", year=2019), typed, quarantine)
+    J.ingest_csv(lines_of(spark, "a,1,r", "b,x,r"), typed, quarantine)
+    assert ids() == ([(2019, "other"), (2020, "a")], [(2020, "b,x,r")])
+    J.ingest_csv(lines_of(spark, "a,1,r", "b,2,r"), typed, quarantine)
+    assert ids() == ([(2019, "other"), (2020, "a"), (2020, "b")], [])
+    J.ingest_csv(lines_of(spark, "a,y,r"), typed, quarantine)
+    assert ids() == ([(2019, "other")], [(2020, "a,y,r")])
+
+
+def test_nothing_accepted_or_undated_gives_empty_tables(spark, workdir):
+    spark_tables = f"{workdir}/tables"
+    lines_of(spark, "a,y,r").write.parquet(f"{spark_tables}/transfer_lines.parquet")
+    transfers(spark).write.parquet(f"{spark_tables}/transfer_rows.parquet")
+    assert batch.ingest_csv_lines(spark, spark_tables).collect() == []
+    assert batch.report_from_csv_lines(spark, spark_tables).count() == 0
+    assert batch.undated_sale_rows(spark, spark_tables).collect() == []
+    transfers(spark).limit(0).write.mode("overwrite").parquet(f"{workdir}/none/transfer_rows.parquet")
+    assert batch.undated_sale_rows(spark, f"{workdir}/none").collect() == []
+
+
+def test_report_from_files_with_their_own_columns(spark, workdir):
+    names = [c for c in transfers(spark).columns if c not in ("row_ord", "source_year")]
+    for year, order in ((2020, names), (2021, names[::-1])):
+        rows = [[("" if r[c] is None else str(r[c])) for c in order] for r in transfers(spark).orderBy("row_ord").collect()]
+        text = io.StringIO()
+        csv.writer(text, lineterminator="\n").writerows([order, *rows])
+        _write_files(workdir, {f"files/full_{year}/x.csv": text.getvalue()})
+    report = batch.report_from_csv_files(spark, f"{workdir}/files", f"{workdir}/out")
+    assert report.count() == 2 * R.monthly_report(transfers(spark)).count()
+    one = batch.report_from_csv_files(spark, f"{workdir}/files", f"{workdir}/one", years=[2021])
+    assert spark_rows(one) == spark_rows(R.monthly_report(transfers(spark)))
+    assert len([f for f in os.listdir(f"{workdir}/one/csv") if f.endswith(".csv")]) == 1
+    with pytest.raises(FileNotFoundError):
+        batch.report_from_csv_files(spark, f"{workdir}/files", f"{workdir}/two", years=[2018])
+
+
+def test_very_large_report_values(spark):
+    values = [9.3e18, 1.5e40, 1e300, 12000000.0, None]
+    df = spark.createDataFrame([(v,) for v in values], "v double").select(RC.whole_number(F.col("v")).alias("t"))
+    got = [r.t for r in df.collect()]
+    assert [None if t is None else float(t) for t in got] == values
+    assert all(t is None or t.isdigit() for t in got)
+
+
 def test_report_csv_round_trip(spark, workdir):
     data = [
         ("2A", None, 0, 3, None, None, 12000000.0, None, None, 1500.0, "departement", "2021-03"),

@@ -25,6 +25,14 @@ def _check_with_limit(spark, groups, limit):
         assert median == np.median(arr), (g, median, np.median(arr))
 
 
+def test_count_mean_and_median_do_not_depend_on_the_limit(spark):
+    # 0.1 added ten times is not 0.1 * 10.
+    rows = [(g, v) for g, n in (("a", 10), ("b", 3), ("c", 1001)) for v in [0.1] * n + [0.7]]
+    df = spark.createDataFrame(rows, "g string, v double").coalesce(1)
+    results = [sorted(map(tuple, median_stats(df, ["g"], "v", small_group_limit=limit).collect())) for limit in (0, 3, 100_000)]
+    assert results[0] == results[1] == results[2]
+
+
 def test_small_groups_even_and_odd(spark):
     _check(spark, {"one": [5.0], "two": [1000.0, 2000.0], "three": [3.0, 1.0, 2.0], "dup": [7.0, 7.0, 7.0, 7.0]})
 
