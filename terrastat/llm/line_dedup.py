@@ -21,16 +21,16 @@ SHORT_TOKENS = 8  # shorter lines meet by chance and must recur more often
 FIELD = "<*>"
 
 
-def masked(line: Column) -> Column:
-    """``line`` without outer spaces and with every token that holds a digit masked."""
-    line = F.btrim(F.translate(line, "\t\r", "  "))
-    return F.when(line.rlike("[0-9]"), F.regexp_replace(line, r"(?<![^ ])[^ 0-9]*+[0-9][^ ]*", FIELD)).otherwise(line)
+def masked_lines(text: Column) -> Column:
+    """The lines of ``text`` without outer spaces, each token that holds a digit masked."""
+    plain = F.replace(F.replace(text, F.lit("\t"), F.lit(" ")), F.lit("\r"), F.lit(" "))
+    trimmed = F.transform(F.split(plain, "\n"), F.btrim)
+    return F.transform(trimmed, lambda line: F.when(line.rlike("[0-9]"), F.regexp_replace(line, r"(?<![^ ])[^ 0-9]*+[0-9][^ ]*", FIELD)).otherwise(line))
 
 
 def _lines(docs: DataFrame) -> DataFrame:
     """One row per non-blank line: its document, place, masked text and leaf of the tree."""
-    split = docs.select("id", "key", F.posexplode(F.split("text", "\n")).alias("place", "line"))
-    lines = split.select("id", "key", "place", masked(F.col("line")).alias("line")).where("line <> ''")
+    lines = docs.select("id", "key", F.posexplode(masked_lines(F.col("text"))).alias("place", "line")).where("line <> ''")
     tokens = F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) + 1
     return lines.withColumn("tokens", tokens).withColumn("leaf", F.xxhash64("tokens", F.substring_index("line", " ", DEPTH)))
 
