@@ -12,12 +12,14 @@ from __future__ import annotations
 
 import heapq
 import json
+import re
 from collections import defaultdict
 from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,8 +29,13 @@ from terrastat.llm.words import slices
 
 # How byte-level BPE files of this kind split a text.
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# The same for texts of Latin letters, in the faster standard library, and the signs of all
+# other texts, for which its classes of letters, digits and spaces differ.
+LATIN_PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+"
+NOT_LATIN = re.compile("[^\\x00-\\u024f]|[\\x1c-\\x1f\\xb2\\xb3\\xb9\\xbc-\\xbe]")
 SHORT = 32  # bytes of the longest piece that is merged in an array row
 KEPT_PIECES = 500_000  # encoded pieces that a worker remembers
+DECODED_TOGETHER = 1000  # texts
 NO_RANK = np.iinfo(np.int32).max
 
 
@@ -49,9 +56,16 @@ class Tokenizer:
     merged: np.ndarray  # token that each rank makes
     token_bytes: dict[int, bytes]
     special: dict[str, int]  # texts that are tokens by themselves
-    split: regex.Pattern
 
     def __post_init__(self) -> None:
+        self.any_pieces, self.latin_pieces = regex.compile(PIECES), re.compile(LATIN_PIECES)
+        longest = max(self.token_bytes) + 1
+        self.text_bytes = np.frombuffer(b"".join(map(self.token_bytes.__getitem__, range(longest))), np.uint8)
+        self.text_start = np.cumsum([0, *(len(self.token_bytes[i]) for i in range(longest))])
+        self.forget()
+
+    def forget(self) -> None:
+        """Drop the remembered pieces."""
         self.known: defaultdict[str, int] = defaultdict()
         self.known.default_factory = self.known.__len__  # the next number for a new piece
         self.ids, self.start = np.zeros(0, np.int32), np.zeros(1, np.int64)
@@ -138,13 +152,14 @@ class Tokenizer:
     def encode(self, texts: pa.Array) -> pa.Array:
         """Token ids of each text; special texts of the tokenizer file become their token."""
         if len(self.known) > KEPT_PIECES:
-            self.__post_init__()
+            self.forget()
         counts, numbers, before = [], [], len(self.known)
         known = self.known
         for text in texts.to_pylist():
             n = 0
+            split = (self.any_pieces if NOT_LATIN.search(text or "") else self.latin_pieces).findall
             for part in self.parts(text or ""):
-                found = [part] if part in self.special else self.split.findall(part)
+                found = [part] if part in self.special else split(part)
                 n += len(found)
                 numbers.append(np.fromiter(map(known.__getitem__, found), np.int64, len(found)))
             counts.append(n)
@@ -162,9 +177,23 @@ class Tokenizer:
             return [text]
         return [p for p in regex.split("({})".format("|".join(map(regex.escape, self.special))), text) if p]
 
-    def decode(self, ids: list[int]) -> str:
-        """The text of some tokens; bytes that are no UTF-8 become U+FFFD, unknown ids nothing."""
-        return b"".join(map(self.token_bytes.__getitem__, ids)).decode("utf-8", "replace")
+    def decode(self, tokens: pa.Array) -> pa.Array:
+        """The text of each list of tokens.
+
+        Bytes that are no UTF-8 become U+FFFD; null lists and unknown tokens give no text.
+        """
+        tokens = pa.array(tokens.to_pylist(), tokens.type) if tokens.null_count else tokens
+        ids = tokens.flatten().to_numpy(zero_copy_only=False)
+        ids = np.where((ids < 0) | (ids >= len(self.text_start) - 1), len(self.text_start) - 1, ids)
+        start = np.append(self.text_start, self.text_start[-1])
+        data, size = gather(self.text_bytes, start[ids], start[ids + 1])
+        lists = np.cumsum(np.concatenate([[0], np.nan_to_num(pc.list_value_length(tokens).to_numpy(zero_copy_only=False)).astype(np.int64)]))
+        offsets = np.concatenate([[0], np.cumsum(size)])[lists]
+        raw = pa.Array.from_buffers(pa.large_binary(), len(tokens), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+        try:
+            return raw.cast(pa.large_string()).cast(pa.string())
+        except pa.ArrowInvalid:  # some text ends or begins inside a character
+            return pa.array([b.decode("utf-8", "replace") for b in raw.to_pylist()], pa.string())
 
 
 def gather(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -199,7 +228,6 @@ def load_tokenizer(path: str) -> Tokenizer:
         merged=np.array([vocabulary[a + b] for a, b in pairs], np.int32),
         token_bytes=token_bytes,
         special=special,
-        split=regex.compile(PIECES),
     )
 
 
@@ -218,7 +246,7 @@ def decode(ids: Column, tokenizer_file: str) -> Column:
 
     def texts(lists: pa.Array) -> pa.Array:
         tokenizer = load_tokenizer(tokenizer_file)
-        return pa.array([tokenizer.decode(ids.values.to_numpy(zero_copy_only=False).tolist() if ids.is_valid else []) for ids in lists], pa.string())
+        return pa.concat_arrays([tokenizer.decode(lists.slice(k, DECODED_TOGETHER)) for k in range(0, len(lists), DECODED_TOGETHER)] or [pa.array([], pa.string())])
 
     return F.arrow_udf(texts, StringType())(ids)
 

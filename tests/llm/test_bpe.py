@@ -24,18 +24,19 @@ def test_tokens_of_random_texts(library):
     texts = ["".join(rng.choice(SIGNS) for _ in range(rng.randint(0, 40))) for _ in range(3000)]
     texts += ["x" * 5000, "ab" * 3000 + "é" * 100, " " * 1000 + "a", "a<|endoftext|>b <|endoftext|>", "they're " * 400]
     tokenizer = bpe.load_tokenizer(FILE)
-    found = tokenizer.encode(pa.array(texts)).to_pylist()
-    for text, ids in zip(texts, found):
+    tokens = tokenizer.encode(pa.array(texts))
+    for text, ids, decoded in zip(texts, tokens.to_pylist(), tokenizer.decode(tokens).to_pylist()):
         expected = library.encode(text, add_special_tokens=False).ids
         assert ids == expected
-        assert tokenizer.decode(ids) == library.decode(expected, skip_special_tokens=False)
+        assert decoded == library.decode(expected, skip_special_tokens=False)
 
 
 def test_decoding_cut_characters(library):
     tokenizer = bpe.load_tokenizer(FILE)
     ids = library.encode("漢字😀", add_special_tokens=False).ids
-    for cut in range(len(ids)):
-        assert tokenizer.decode(ids[cut:]) == library.decode(ids[cut:], skip_special_tokens=False)
+    cuts = [ids[cut:] for cut in range(len(ids))]
+    decoded = tokenizer.decode(pa.array([*cuts, None, [-1, 60_000]], pa.list_(pa.int32()))).to_pylist()
+    assert decoded == [library.decode(cut, skip_special_tokens=False) for cut in cuts] + ["", ""]
 
 
 def test_round_trip_of_odd_rows(odd_docs):
