@@ -13,13 +13,12 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Runs of white space other than a single plain space, which needs no replacement.
-_WHITE_RUN = r"[\t-\r][ \t-\r]*| [ \t-\r]+"
-
-
 def normalised(text: Column) -> Column:
     """``text`` with every run of ASCII white space as one space; null counts as empty."""
-    return F.regexp_replace(F.coalesce(text, F.lit("")), _WHITE_RUN, " ")
+    text = F.coalesce(text, F.lit(""))
+    for other in "\t\n\v\f\r":
+        text = F.replace(text, F.lit(other), F.lit(" "))
+    return F.when(text.contains("  "), F.regexp_replace(text, " {2,}", " ")).otherwise(text)
 
 
 def content_hash(text: Column) -> Column:
