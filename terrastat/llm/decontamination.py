@@ -15,7 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from terrastat.llm.staging import small_side, staged
+from terrastat.llm.staging import small_side
+from terrastat.session import staged
 
 SHINGLE_WORDS = 5
 RADIUS = 15  # bits
@@ -115,11 +116,11 @@ def benchmark_matches(
         windows.join(again, "id")
         .select("id", "start", "length", F.slice("words", F.col("start") + 1, F.col("length")).alias("window"))
         .select("*", F.transform("window", lambda w: F.xxhash64(w)).alias("hashes"))
-        .select("id", "start", "length", "window", simhash(F.col("hashes")).alias("print"))
+        .select("id", "start", "length", shingles_of(F.col("window")).alias("own"), simhash(F.col("hashes")).alias("print"))
     )
     cut = staged(cut, "cuts")
     near = (
-        cut.select("id", "start", "length", "window", "print", _blocks(F.col("print")).alias("b"))
+        cut.select("id", "start", "length", "own", "print", _blocks(F.col("print")).alias("b"))
         .join(items.select("*", _blocks(F.col("item_print")).alias("b")), ["length", "b"])
         .where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS)
     )
@@ -127,8 +128,7 @@ def benchmark_matches(
         F.filter("item_shingles", lambda s: F.array_contains(F.col("own"), s["shingle"])), F.lit(0.0), lambda total, s: total + s["weight"]
     )
     verified = (
-        near.select("*", shingles_of(F.col("window")).alias("own"))
-        .select("id", "item", "start", "length", (held / F.col("item_weight")).alias("similarity"))
+        near.select("id", "item", "start", "length", (held / F.col("item_weight")).alias("similarity"))
         .where(F.col("similarity") >= similarity - 1e-9)
     )
     best = verified.groupBy("id", "item").agg(F.max_by(F.struct("start", "length", "similarity"), F.struct("similarity", -F.col("start"))).alias("w"))

@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from terrastat.llm.staging import small_side, staged
+from terrastat.llm.staging import small_side
+from terrastat.session import staged
 
 DEPTH = 4  # leading tokens that lead to a leaf
 SUPPORT = 3  # different lines that must share a token at one place

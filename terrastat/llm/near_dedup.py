@@ -26,8 +26,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructType
 
 from terrastat.llm.components import connected_components
-from terrastat.llm.staging import small_side, staged
+from terrastat.llm.staging import small_side
 from terrastat.llm.words import find_words, mix, slices
+from terrastat.session import staged
 
 SHINGLE_WORDS = 5
 HASHES = 128  # bytes of a signature

@@ -1,26 +1,13 @@
-"""Intermediate tables in the shared folder, and broadcasts whose size is checked."""
+"""Broadcasts whose size is checked."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from terrastat.session import scratch_path
-
 BROADCAST_ROWS = 1_000_000
 
 
-def staged(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to a new folder below the shared checkpoint folder and read it back.
-
-    What builds on it, and any retry after an executor is lost, reads the written copy
-    instead of computing it again.
-    """
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def small_side(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
     """``df`` marked for broadcast if it is counted to have at most ``rows`` (narrow) rows;
     a larger one is returned as it is and joined by a shuffle."""

@@ -1,6 +1,7 @@
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from terrastat.session import staged
 
 
 def test_stages_keep_columns_and_drop_documents(spark, data_dir):
@@ -9,7 +10,7 @@ def test_stages_keep_columns_and_drop_documents(spark, data_dir):
     columns = docs.columns
     left = docs.count()
     for name, stage in corpus_pipeline.STAGES[:-1]:
-        docs = corpus_pipeline.staged(stage(spark, docs, folder), "test")
+        docs = staged(stage(spark, docs, folder), "test")
         assert docs.columns == columns
         assert 0.8 * left < docs.count() <= left, name
         left = docs.count()
