@@ -1,27 +1,29 @@
 """Near duplicates of whole documents with MinHash and an LSH forest.
 
 A document's set holds its distinct five-word shingles.  Its signature has one byte for each
-of 128 random orders of all shingles.  Each tree of the forest sorts the documents by the
-signature read from another place on; similar documents share long prefixes and come to
-stand side by side.  How deep a prefix must agree adapts to the region of the tree:
+of 128 random orders of all shingles.  Each tree of the forest reads the signature from
+another place on, and documents that share a prefix there form a region:
 
-* in a small region, all pairs that share the least depth are candidates;
-* in a crowded one, each document meets the neighbours with which it shares the longest
-  prefixes, and the region's pivots, the documents closest to its commonest signature.
-  A pivot links a large group of edited copies through their original, so the number of
-  candidates grows with the size of the group, not with its square.
+* in a crowded region, all documents meet its pivots, the documents closest to the commonest
+  signatures.  A pivot links a large group of edited copies through their original, so the
+  number of candidates grows with the size of the group, not with its square;
+* then all pairs of a region are candidates, except those that confirmed links join already.
+  The largest regions are split by deeper prefixes first.
 
+Regions are gathered by their prefix, so the result does not depend on the number of tasks.
 Candidates whose signatures agree well enough are confirmed on the full shingle sets.
 Documents with equal sets are handled as one.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructType
 
@@ -33,9 +35,11 @@ from terrastat.session import staged
 SHINGLE_WORDS = 5
 HASHES = 128  # bytes of a signature
 TREES = 16
-LEAST_DEPTH = 5  # bytes that candidates must share in a tree
-CROWD = 32  # documents of a region whose pairs are all compared
-NEIGHBOURS = 8  # compared on each side in a larger region
+MISSED = 3e-4  # chance that a pair just similar enough shares the least prefix in no tree
+CROWDED = 32  # documents of a region from which on all meet its pivots first
+CROWD = 1000  # documents of a region whose pairs are all compared
+SAMPLE = 1000  # documents of a crowded region that show its commonest signatures
+LEAST_GROUP = 8  # documents of the sample that make a signature common
 SLACK = 4.5  # standard deviations by which an estimate may fall short of the similarity
 TASK_ROWS = 300_000  # rows of the forest that one task holds
 
@@ -107,60 +111,119 @@ def _shared(left: pa.Array, right: pa.Array) -> pa.Array:
     return pa.array([common(a.as_py(), b.as_py()) for a, b in zip(left, right)], pa.int64())
 
 
-def region_pairs(sorted_signatures: np.ndarray, region: np.ndarray, agree: int) -> np.ndarray:
-    """Candidate pairs of rows of one stretch of a tree.
+def _bytes(signatures: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(signatures.to_pylist()), np.uint8).reshape(-1, HASHES)
 
-    ``region`` numbers the runs of rows that share the least depth, and a pair needs
-    ``agree`` equal bytes in its signatures.
+
+@F.arrow_udf(LongType())
+def _agreement(left: pa.Array, right: pa.Array) -> pa.Array:
+    return pa.array((_bytes(left) == _bytes(right)).sum(axis=1), pa.int64())
+
+
+def common_signatures(rows: np.ndarray, agree: int) -> list[np.ndarray]:
+    """The commonest byte at each place, for one group of similar signatures after the other."""
+    found = []
+    while len(rows) >= LEAST_GROUP:
+        common = np.bincount((rows + 256 * np.arange(HASHES)).ravel(), minlength=256 * HASHES).reshape(HASHES, 256).argmax(axis=1).astype(np.uint8)
+        closest = rows[(rows == common).sum(axis=1).argmax()]
+        near = (rows == closest).sum(axis=1) >= agree
+        if near.sum() < LEAST_GROUP:
+            break
+        found.append(common)
+        rows = rows[~near]
+    return found
+
+
+def region_pairs(signatures: np.ndarray, region: np.ndarray, component: np.ndarray, agree: int) -> np.ndarray:
+    """All pairs of rows of one region and different components with ``agree`` equal bytes.
+
+    The rows of a region stand together.
     """
-    rows, found = np.arange(len(region)), [np.zeros((0, 2), np.int64)]
-
-    def compare(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        near = np.concatenate([
-            (sorted_signatures[a[k : k + 20_000]] == sorted_signatures[b[k : k + 20_000]]).sum(axis=1) >= agree for k in range(0, len(a), 20_000)
-        ] or [np.zeros(0, bool)])
-        found.append(np.stack([a[near], b[near]], axis=1))
-        return near
-
-    begin = np.flatnonzero(np.concatenate([[True], region[1:] != region[:-1]]))
-    size = np.diff(np.append(begin, len(region)))
-    reach = np.repeat(np.where(size > CROWD, NEIGHBOURS, CROWD), size)
-    for step in range(1, min(CROWD, int(size.max(initial=1)))):
-        later = rows[step:][(region[step:] == region[:-step]) & (reach[step:] >= step)]
-        compare(later, later - step)
-
-    for lo, count in zip(begin[size > CROWD], size[size > CROWD]):
-        rest = np.arange(lo, lo + count)
-        while len(rest) > CROWD:
-            part = sorted_signatures[rest]
-            common = np.bincount((part + 256 * np.arange(HASHES)).ravel(), minlength=256 * HASHES).reshape(HASHES, 256).argmax(axis=1)
-            pivot = rest[(part == common).sum(axis=1).argmax()]
-            others = rest[rest != pivot]
-            near = compare(others, np.full(len(others), pivot))
-            if near.sum() < NEIGHBOURS:  # no group is left that one document ties together
-                break
-            rest = others[~near]
+    found, step = [np.zeros((0, 2), np.int64)], 1
+    later = np.arange(1, len(region))
+    while len(later := later[later >= step]) and len(later := later[region[later] == region[later - step]]):
+        apart = later[component[later] != component[later - step]]
+        for k in range(0, len(apart), 20_000):
+            some = apart[k : k + 20_000]
+            near = some[(signatures[some] == signatures[some - step]).sum(axis=1) >= agree]
+            found.append(np.stack([near, near - step], axis=1))
+        step += 1
     return np.concatenate(found)
 
 
-def _neighbours(agree: int):
+def _compare(agree: int):
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = [b for b in batches if b.num_rows]
         if not held:
             return
-        stretch = pa.Table.from_batches(held).combine_chunks()
-        node = stretch["id"].to_numpy()
-        tree = stretch["tree"].to_numpy()
-        order = np.frombuffer(b"".join(stretch["order"].to_pylist()), np.uint8).reshape(-1, HASHES)
-        new = (order[1:, :LEAST_DEPTH] != order[:-1, :LEAST_DEPTH]).any(axis=1) | (tree[1:] != tree[:-1])
-        pairs = node[region_pairs(order, np.concatenate([[0], np.cumsum(new)]), agree)]
-        pairs.sort(axis=1)
-        pairs = np.unique(pairs, axis=0)
+        part = pa.Table.from_batches(held).combine_chunks()
+        pairs = region_pairs(_bytes(part["signature"]), part["region"].to_numpy(), part["component"].to_numpy(), agree)
+        pairs = np.unique(np.sort(part["id"].to_numpy()[pairs], axis=1), axis=0)
         yield pa.record_batch([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
 
     return scan
 
 
+def _regions(forest: DataFrame, depth: int) -> DataFrame:
+    """``forest`` with the region of each row: its tree and the first ``depth`` bytes there."""
+    prefix = F.substring(F.concat("signature", "signature"), F.col("tree") * (HASHES // TREES) + 1, F.lit(depth))
+    return forest.withColumn("region", F.xxhash64("tree", prefix))
+
+
+def _pivot_pairs(forest: DataFrame, depth: int, agree: int) -> DataFrame | None:
+    """Pairs ``a, b`` of the documents of crowded regions with the pivots there, if any."""
+    placed = _regions(forest, depth)
+    crowded = staged(placed.groupBy("region").agg(F.count("*").alias("n")).where(F.col("n") > CROWDED), "crowded")
+    if crowded.isEmpty():
+        return None
+    members = staged(placed.join(small_side(crowded), "region").select("id", "signature", "region", "n"), "members")
+
+    def targets(sample: pa.Table) -> pa.Table:
+        found = [c.tobytes() for c in common_signatures(_bytes(sample["signature"]), agree)]
+        return pa.table({"region": pa.array([sample["region"][0].as_py()] * len(found), pa.int64()), "target": pa.array(found, pa.binary())})
+
+    share = F.pmod(F.xxhash64("id"), F.lit(1 << 30)) / (1 << 30)
+    sample = members.where(share < SAMPLE / F.col("n")).select("region", "signature")
+    common = staged(sample.groupBy("region").applyInArrow(targets, "region long, target binary"), "common")
+    # Of equally close documents, each region takes another one.
+    closeness = F.struct(_agreement("signature", "target").alias("agreement"), F.xxhash64("id", "region").alias("draw"), "id", "signature")
+    scored = members.join(small_side(common), "region").select("region", "target", closeness.alias("c"))
+    pivots = scored.groupBy("region", "target").agg(F.max("c").alias("c")).select("region", F.col("c.id").alias("pivot"), F.col("c.signature").alias("target"))
+    met = members.join(small_side(staged(pivots, "pivots")), "region").where("id <> pivot")
+    return met.where(_agreement("signature", "target") >= agree).select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b"))
+
+
+def _all_pairs(forest: DataFrame, depth: int, agree: int) -> DataFrame:
+    """Pairs ``a, b`` of similar signatures in a region that are in different components."""
+    found = []
+    while True:
+        placed = _regions(forest, depth)
+        mixed = placed.groupBy("region").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
+        mixed = staged(mixed.select("region", "n"), "regions")
+        members = staged(placed.join(small_side(mixed), "region"), "members")
+        small = F.lit(True) if depth == HASHES else F.col("n") <= CROWD
+        ready = members.where(small).select("region", "id", "component", "signature")
+        tasks = max(forest.sparkSession.sparkContext.defaultParallelism, -(-ready.count() // TASK_ROWS))
+        pairs = ready.repartition(tasks, "region").sortWithinPartitions("region").mapInArrow(_compare(agree), "a long, b long")
+        found.append(staged(pairs, "pairs"))
+        forest = members.where(~small).drop("region", "n")
+        if forest.isEmpty():
+            return reduce(DataFrame.union, found)
+        depth = min(HASHES, depth + max(1, depth // 4))
+
+
+def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """The pairs that are similar enough by their full sets, which are built again for the
+    documents in pairs only."""
+    pairs = staged(pairs.distinct(), "pairs")
+    paired = staged(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "paired")
+    sets = texts.join(small_side(paired), "id", "left_semi").select("id", _full_set("text").alias("full"))
+    sets = staged(sets, "sets")
+    left, right = sets.toDF("a", "left"), sets.toDF("b", "right")
+    shared = pairs.join(left, "a").join(right, "b").select("a", "b", _shared("left", "right").alias("shared"), ((F.octet_length("left") + F.octet_length("right")) / 8).cast("long").alias("total"))
+    return staged(shared.where(F.col("shared") * 100 >= (F.col("total") - F.col("shared")) * percent).select("a", "b"), "confirmed")
+
+
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 85) -> DataFrame:
     """One row per document: ``id_col, n_shingles, component_id, kept``.
 
@@ -178,30 +241,24 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     # Documents with equal sets are one node, named by the smallest id.
     nodes = sketched.where(usable).groupBy("set_hash").agg(F.min("id").alias("node"), F.min("shingles").alias("shingles"), F.min("signature").alias("signature"))
     nodes = staged(nodes, "nodes")
-    turned = F.transform(
-        F.sequence(F.lit(0), F.lit(TREES - 1)),
-        lambda t: F.struct(t.alias("tree"), F.concat(F.substring("signature", t * (HASHES // TREES) + 1, F.lit(HASHES)), F.substring("signature", F.lit(1), t * (HASHES // TREES))).alias("order")),
-    )
-    forest = nodes.select(F.col("node").alias("id"), F.explode(turned).alias("t")).select("id", "t.tree", "t.order")
-    tasks = max(docs.sparkSession.sparkContext.defaultParallelism, -(-nodes.count() * TREES // TASK_ROWS))
     similarity = percent / 100
+    depth = max(1, int(math.log(1 - MISSED ** (1 / TREES)) / math.log(similarity))) if percent < 100 else HASHES
     agree = int(HASHES * similarity - SLACK * (HASHES * similarity * (1 - similarity)) ** 0.5)
-    pairs = (
-        forest.repartitionByRange(tasks, "tree", "order", "id")
-        .sortWithinPartitions("tree", "order", "id")
-        .mapInArrow(_neighbours(agree), "a long, b long")
-    )
-    pairs = staged(pairs.distinct(), "pairs")
-
-    # Confirm on full sets, which are built again for the documents in pairs only.
-    paired = staged(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "paired")
-    sets = texts.join(small_side(paired), "id", "left_semi").select("id", _full_set("text").alias("full"))
-    sets = staged(sets, "sets")
-    left, right = sets.toDF("a", "left"), sets.toDF("b", "right")
-    shared = pairs.join(left, "a").join(right, "b").select("a", "b", _shared("left", "right").alias("shared"), ((F.octet_length("left") + F.octet_length("right")) / 8).cast("long").alias("total"))
-    links = shared.where(F.col("shared") * 100 >= (F.col("total") - F.col("shared")) * percent)
 
-    components = connected_components(links)
+    def forest(component: Column) -> DataFrame:
+        trees = F.explode(F.sequence(F.lit(0), F.lit(TREES - 1)))
+        return known.select(F.col("node").alias("id"), "signature", component.alias("component"), trees.alias("tree"))
+
+    known = nodes
+    links = None
+    pivots = _pivot_pairs(forest(F.col("node")), depth, agree)
+    if pivots:
+        links = _confirmed(pivots, texts, percent)
+        joined = staged(connected_components(links), "joined")
+        known = staged(nodes.join(joined.withColumnRenamed("id", "node"), "node", "left"), "nodes")
+    others = _all_pairs(forest(F.coalesce("component", "node") if pivots else F.col("node")), depth, agree)
+    others = _confirmed(others, texts, percent)
+    components = connected_components(links.union(others) if links else others)
     placed = (
         nodes.select("set_hash", F.col("node").alias("id")).join(components, "id", "left").select("set_hash", F.coalesce("component", "id").alias("component_id"))
     )

@@ -2,6 +2,9 @@ import random
 import re
 from itertools import combinations
 
+import pytest
+
+from terrastat.llm import near_dedup
 from terrastat.llm.near_dedup import drop_near_duplicates, near_duplicate_groups
 
 
@@ -44,6 +47,21 @@ def test_groups_equal_brute_force(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found.collect()} == expected(rows)
 
 
+@pytest.mark.parametrize("crowd", [near_dedup.CROWD, 100])
+def test_many_tasks_keep_every_link(spark, monkeypatch, crowd):
+    """Copies 0.86 similar to their original and 0.74 to most others, dealt over many tasks."""
+    monkeypatch.setattr(near_dedup, "TASK_ROWS", 100)
+    monkeypatch.setattr(near_dedup, "CROWD", crowd)
+    rng = random.Random(6)
+    original = [f"word{i}" for i in range(72)]
+    rows = [(0, " ".join(original))]
+    for i in range(1, 601):
+        at = rng.randrange(4, 68)
+        rows.append((i, " ".join([*original[:at], f"new{i}", *original[at + 1 :]])))
+    found = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.component_id for r in found.collect()} == {0}
+
+
 def test_odd_rows(odd_docs):
     rows = {(r.doc_id, r.n_shingles, r.component_id, r.kept) for r in near_duplicate_groups(odd_docs).collect()}
     assert rows == {
