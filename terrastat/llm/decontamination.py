@@ -5,7 +5,8 @@
    document, a window as long as the item is laid over the text.
 2. The window's words give a 64-bit SimHash.  Cut into one block more than the radius has
    bits, two fingerprints within the radius agree in at least one whole block, so an
-   equi-join on blocks finds every item of that length within the radius.
+   equi-join on blocks finds every item of that length within the radius.  An item whose
+   own anchor led to the window is a candidate at any distance.
 3. Each candidate is verified exactly: by the weight of the item's shingles that the window
    holds, where shingles that several items share weigh less.
 """
@@ -71,12 +72,12 @@ def _item_tables(benchmark: DataFrame, similarity: float, id_col: str, text_col:
         weighted.withColumn("before", F.coalesce(F.sum("weight").over(by_rarity.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0)))
         .withColumn("total", F.sum("weight").over(Window.partitionBy("key")))
         .where(F.col("before") <= (1 - similarity) * F.col("total") + 1e-9)
-        .select("shingle", "offset", "length").distinct()
+        .select("shingle", "offset", "length", "key")
     )
     shingles = weighted.groupBy("key").agg(F.collect_list(F.struct("shingle", "weight")).alias("item_shingles"), F.sum("weight").alias("item_weight"))
     known = (
         items.join(shingles, "key").select("*", F.transform("item_words", lambda w: F.xxhash64(w)).alias("hashes"))
-        .select("item", F.size("item_words").alias("length"), "item_shingles", "item_weight", simhash(F.col("hashes")).alias("item_print"))
+        .select("key", "item", F.size("item_words").alias("length"), "item_shingles", "item_weight", simhash(F.col("hashes")).alias("item_print"))
     )
     return staged(known, "items"), staged(anchors, "anchors")
 
@@ -104,8 +105,8 @@ def benchmark_matches(
     positions = worded.select("id", F.posexplode(shingles_of(F.col("words"))).alias("position", "shingle"))
     windows = (
         positions.join(small_side(anchors), "shingle")
-        .select("id", F.greatest(F.col("position") - F.col("offset"), F.lit(0)).alias("start"), "length")
-        .distinct()
+        .select("id", F.greatest(F.col("position") - F.col("offset"), F.lit(0)).alias("start"), "length", "key")
+        .groupBy("id", "start", "length").agg(F.collect_set("key").alias("anchored"))  # at most all items
     )
     windows = staged(windows, "windows")
 
@@ -114,21 +115,24 @@ def benchmark_matches(
     again = texts.join(small_side(touched), "id", "left_semi").select("id", words_of(F.col("text")).alias("words"))
     cut = (
         windows.join(again, "id")
-        .select("id", "start", "length", F.slice("words", F.col("start") + 1, F.col("length")).alias("window"))
+        .select("id", "start", "length", "anchored", F.slice("words", F.col("start") + 1, F.col("length")).alias("window"))
         .select("*", F.transform("window", lambda w: F.xxhash64(w)).alias("hashes"))
-        .select("id", "start", "length", shingles_of(F.col("window")).alias("own"), simhash(F.col("hashes")).alias("print"))
+        .select("id", "start", "length", "anchored", shingles_of(F.col("window")).alias("own"), simhash(F.col("hashes")).alias("print"))
     )
     cut = staged(cut, "cuts")
+    distance = F.bit_count(F.col("print").bitwiseXOR(F.col("item_print")))
     near = (
         cut.select("id", "start", "length", "own", "print", _blocks(F.col("print")).alias("b"))
         .join(items.select("*", _blocks(F.col("item_print")).alias("b")), ["length", "b"])
-        .where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS)
+        .where(distance <= RADIUS)
     )
+    far = cut.select("id", "start", "own", "print", F.explode("anchored").alias("key")).join(items, "key").where(distance > RADIUS)
     held = F.aggregate(
         F.filter("item_shingles", lambda s: F.array_contains(F.col("own"), s["shingle"])), F.lit(0.0), lambda total, s: total + s["weight"]
     )
+    candidate = ["id", "item", "start", "length", "own", "item_shingles", "item_weight"]
     verified = (
-        near.select("id", "item", "start", "length", (held / F.col("item_weight")).alias("similarity"))
+        near.select(candidate).union(far.select(candidate)).select("id", "item", "start", "length", (held / F.col("item_weight")).alias("similarity"))
         .where(F.col("similarity") >= similarity - 1e-9)
     )
     best = verified.groupBy("id", "item").agg(F.max_by(F.struct("start", "length", "similarity"), F.struct("similarity", -F.col("start"))).alias("w"))

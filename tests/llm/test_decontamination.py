@@ -33,6 +33,16 @@ def test_planted_items(spark):
     assert {r.doc_id for r in kept.collect()} == {d for d in range(120) if d % 3}
 
 
+def test_items_that_just_reach_the_similarity(spark):
+    """Of 46 shingles, 37 remain (0.804) when the last nine of 50 words differ, and 36 (0.783) with ten."""
+    rng = random.Random(3)
+    items = [prose(rng, 50) for _ in range(60)]
+    docs = [(100 * cut + i, " ".join(prose(rng, 20) + item[:-cut] + prose(rng, 30))) for i, item in enumerate(items) for cut in (9, 10)]
+    benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string")
+    found = benchmark_matches(spark.createDataFrame(docs, "doc_id long, text string"), benchmark).collect()
+    assert sorted((r.doc_id, r.item_id, r.first_word) for r in found) == [(900 + i, i, 20) for i in range(60)]
+
+
 def test_odd_rows(spark, odd_docs, no_docs):
     benchmark = spark.createDataFrame([(1, "brown fox jumps over the lazy dog"), (1, "brown fox jumps over the lazy dog"), (2, None), (3, ""), (None, "too short")], "item_id long, text string")
     assert sorted((r.doc_id, r.item_id) for r in benchmark_matches(odd_docs, benchmark).collect()) == [(1, 1), (2, 1), (9, 1)]
