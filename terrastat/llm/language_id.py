@@ -23,6 +23,7 @@ from terrastat.llm.words import Words, find_words, slices
 
 PIECE_BYTES = 8  # longest piece, so that one 64-bit number holds it
 WORD_BYTES = 48  # longer words are cut into runs of this length
+SCALE = 20  # each byte's share of a likelihood is multiplied by 2 ** SCALE, so that none becomes 0
 ROUNDS = 3  # of expectation maximisation
 SMOOTHING = 0.05  # occurrences that each piece has in each language beforehand
 # Lower-case letters and all bytes of letters beyond ASCII are parts of words.
@@ -46,6 +47,11 @@ class UnigramModels:
     languages: list[str]
     chance: np.ndarray
 
+    def _scaled(self) -> np.ndarray:
+        """``chance`` times ``2 ** SCALE`` for each byte of the piece, and the impossible piece."""
+        size = 1 + sum((self.keys >= np.uint64(1 << 8 * k)).astype(int) for k in range(1, PIECE_BYTES))
+        return np.vstack([np.ldexp(self.chance, SCALE * size[:, None]), np.zeros(len(self.languages))])
+
     def _lattice(self, letters: np.ndarray) -> np.ndarray:
         """Number of the piece of k + 1 bytes that ends with each byte of each word; an unknown
         one has the number of the last, impossible piece."""
@@ -59,7 +65,7 @@ class UnigramModels:
         return found
 
     def _forward(self, lattice: np.ndarray, chance: np.ndarray) -> np.ndarray:
-        """Total probability of all segmentations of the first i bytes, for every i."""
+        """Total scaled probability of all segmentations of the first i bytes, for every i."""
         words, width, _ = lattice.shape
         reach = np.zeros((width + 1, words, chance.shape[1]))
         reach[0] = 1
@@ -79,16 +85,16 @@ class UnigramModels:
 
     def word_scores(self, words: Words, which: np.ndarray) -> np.ndarray:
         """Log-likelihood of the words ``which`` in each language."""
-        chance = np.vstack([self.chance, np.zeros(len(self.languages))])
+        chance = self._scaled()
         out = np.empty((len(which), len(self.languages)))
         for rows, letters in self._blocks(words, which):
-            out[rows] = np.log(self._forward(self._lattice(letters), chance)[-1])
+            out[rows] = np.log(self._forward(self._lattice(letters), chance)[-1]) - letters.shape[1] * SCALE * np.log(2)
         return out
 
     def fit(self, words: Words, counts: np.ndarray) -> None:
         """One round: piece probabilities from their expected number in ``counts`` (by word
         and language) of the given words."""
-        chance = np.vstack([self.chance, np.zeros(len(self.languages))])
+        chance = self._scaled()
         expected = np.zeros_like(chance)
         for rows, letters in self._blocks(words, np.arange(len(counts))):
             lattice = self._lattice(letters)
@@ -170,8 +176,8 @@ def identify(docs: DataFrame, models: UnigramModels, id_col: str = "doc_id", tex
         for part in slices(texts, 8 << 20):
             words = letter_words(part)
             _, which, inverse = np.unique(words.hashes(), return_index=True, return_inverse=True)
-            total = np.vstack([np.zeros(len(models.languages)), models.word_scores(words, which)[inverse]]).cumsum(axis=0)
-            total = total[words.first[1:]] - total[words.first[:-1]]
+            text_of = np.repeat(np.arange(len(part)), np.diff(words.first))
+            total = np.stack([np.bincount(text_of, scores, len(part)) for scores in models.word_scores(words, which)[inverse].T], axis=1)
             weight = np.exp(total - total.max(axis=1, keepdims=True))
             best = weight.argmax(axis=1)
             language += [models.languages[b] for b in best]

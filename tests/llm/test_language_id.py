@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from terrastat.llm.language_id import identify, letter_words, train, train_on_sample
+from terrastat.llm.language_id import UnigramModels, identify, letter_words, train, train_on_sample
 
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
 
@@ -34,6 +34,17 @@ def test_held_out_accuracy(spark, data_dir):
     assert held.where("score < 0 or score > 1").count() == 0
 
 
+def test_unknown_script_leaves_other_texts_alone(spark):
+    """The Tibetan letters are no real word; every piece of them is as rare as after a large sample."""
+    models = train(pa.array(["the fox and the dog " * 40_000, "der Hund und die Katze " * 40_000]), ["en", "de"], VOCABULARY)
+    texts = [(1, "\u0f40\u0f41\u0f42\u0f44" * 12), (2, "the dog and the fox"), (3, "die Katze und der Hund")]
+    found = {r.doc_id: r for r in identify(spark.createDataFrame(texts, "doc_id long, text string").coalesce(1), models).collect()}
+    assert (found[2].lang_pred, found[3].lang_pred) == ("en", "de")
+    assert all(0.5 <= r.score <= 1 for r in found.values())
+    rare = UnigramModels(models.keys, ["de", "en"], np.full_like(models.chance, 1e-9))
+    assert np.isfinite(rare.word_scores(letter_words(pa.array([texts[0][1]])), np.arange(3))).all()
+
+
 def test_odd_rows(spark, odd_docs, no_docs):
     known = spark.createDataFrame([(1, "the fox and the dog", "en"), (2, "der Hund und die Katze", "de"), (3, "none", None), (4, None, "fr")], "doc_id long, text string, lang string")
     found = identify(odd_docs, train_on_sample(known, VOCABULARY)).collect()
