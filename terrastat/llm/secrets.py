@@ -29,17 +29,20 @@ KINDS = [*(kind for kind, *_ in PATTERNS), "entropy"]
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 WINDOW = 20
 # Character class of a whole candidate and the bits per character from which it is random.
+# Of random strings of 16, 36 and 62 different characters, 99 in 100 reach it in one window.
 # Plain numbers and plain words have no class: card numbers and long words are no secrets.
 CLASSES = (
-    (re.compile(r"(?=.*[0-9])(?=.*[a-f])[0-9a-f]+\Z"), 3.0),
-    (re.compile(r"(?=.*[0-9])(?=.*[A-F])[0-9A-F]+\Z"), 3.0),
-    (re.compile(r"(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z])"), 3.7),
-    (re.compile(r"(?=.*[0-9])(?=.*[A-Za-z])"), 3.9),
+    (re.compile(r"(?=.*[0-9])(?=.*[a-f])[0-9a-f]+\Z"), 2.9),
+    (re.compile(r"(?=.*[0-9])(?=.*[A-F])[0-9A-F]+\Z"), 2.9),
+    (re.compile(r"(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z])"), 3.64),
+    (re.compile(r"(?=.*[0-9])(?=.*[A-Za-z])"), 3.4),
 )
 ALLOWED = (
     re.compile(r"[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}\Z"),  # UUID
     re.compile(r".*(EXAMPLE|example|placeholder)"),  # shown in manuals
     re.compile(r"\d{4}-\d\d-\d\d"),  # begins with a date
+    # words and numbers, as in the path of a page
+    re.compile(r"[+/_=-]*(?:(?:[A-Z]?[a-z]+|[A-Z]+)[0-9]{0,4}|[0-9]+)(?:[+/_=-]+(?:(?:[A-Z]?[a-z]+|[A-Z]+)[0-9]{0,4}|[0-9]+))*[+/_=-]*\Z"),
 )
 _SHARE = [0.0, *(n * math.log2(n) for n in range(1, WINDOW + 1))]
 
