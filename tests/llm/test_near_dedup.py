@@ -50,7 +50,7 @@ def test_groups_equal_brute_force(spark):
 @pytest.mark.parametrize("crowd", [near_dedup.CROWD, 100])
 def test_many_tasks_keep_every_link(spark, monkeypatch, crowd):
     """Copies 0.86 similar to their original and 0.74 to most others, dealt over many tasks."""
-    monkeypatch.setattr(near_dedup, "TASK_ROWS", 100)
+    monkeypatch.setattr(near_dedup, "TASK_ROWS", 25)
     monkeypatch.setattr(near_dedup, "CROWD", crowd)
     rng = random.Random(6)
     original = [f"word{i}" for i in range(72)]
