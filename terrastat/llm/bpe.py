@@ -15,7 +15,7 @@ import json
 import re
 from collections import defaultdict
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StringType
+from pyspark.sql.types import StringType
 
 from terrastat.llm.words import slices
 
@@ -34,8 +34,10 @@ PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S
 LATIN_PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+"
 NOT_LATIN = re.compile("[^\\x00-\\u024f]|[\\x1c-\\x1f\\xb2\\xb3\\xb9\\xbc-\\xbe]")
 SHORT = 32  # bytes of the longest piece that is merged in an array row
-KEPT_PIECES = 500_000  # encoded pieces that a worker remembers
+KEPT_BYTES = 32 << 20  # about what a worker may hold for the pieces it remembers
+PIECE_BYTES = 150  # what a remembered piece takes besides its own bytes
 DECODED_TOGETHER = 1000  # texts
+CODED = "token_ids array<int>, decoded string"
 NO_RANK = np.iinfo(np.int32).max
 
 
@@ -68,8 +70,14 @@ class Tokenizer:
         """Drop the remembered pieces."""
         self.known: defaultdict[str, int] = defaultdict()
         self.known.default_factory = self.known.__len__  # the next number for a new piece
+        self.held = 0  # bytes
         self.ids, self.start = np.zeros(0, np.int32), np.zeros(1, np.int64)
 
+    @cached_property
+    def rank_of(self) -> dict[int, int]:
+        """The rank of each pair key, for pieces that are merged one by one."""
+        return dict(zip(self.pair_keys.tolist(), self.pair_ranks.tolist()))
+
     def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         key = left.astype(np.int64) << 32 | right
         at = np.minimum(np.searchsorted(self.pair_keys, key), len(self.pair_keys) - 1)
@@ -114,7 +122,7 @@ class Tokenizer:
     def _merge_long(self, piece: bytes) -> np.ndarray:
         """Encode one long piece with a heap of ranks."""
         ids = self.byte_ids[np.frombuffer(piece, np.uint8)].tolist()
-        rank = dict(zip(self.pair_keys.tolist(), self.pair_ranks.tolist())) if len(ids) > 1 else {}
+        rank = self.rank_of
         following, previous = [*range(1, len(ids)), -1], [*range(-1, len(ids) - 1)]
         heap = [(r, i) for i in range(len(ids) - 1) if (r := rank.get(ids[i] << 32 | ids[i + 1])) is not None]
         heapq.heapify(heap)
@@ -148,10 +156,11 @@ class Tokenizer:
                 found[i] = self._merge_long(b)
         self.start = np.concatenate([self.start, self.start[-1] + np.cumsum([len(f) for f in found])])
         self.ids = np.concatenate([self.ids, *found])
+        self.held += sum(PIECE_BYTES + 2 * len(b) for b in raw)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """Token ids of each text; special texts of the tokenizer file become their token."""
-        if len(self.known) > KEPT_PIECES:
+        if self.held > KEPT_BYTES:
             self.forget()
         counts, numbers, before = [], [], len(self.known)
         known = self.known
@@ -232,17 +241,25 @@ def load_tokenizer(path: str) -> Tokenizer:
 
 
 def encode(text: Column, tokenizer_file: str) -> Column:
-    """Token ids of ``text``; null and empty texts have none."""
+    """Token ids of ``text`` and the text they give back, as ``token_ids, decoded``.
+
+    Both come from one pass over the texts.  Null and empty texts have no tokens and an
+    empty decoded text.
+    """
 
-    def ids(texts: pa.Array) -> pa.Array:
+    def coded(texts: pa.Array) -> pa.Array:
         tokenizer = load_tokenizer(tokenizer_file)
-        return pa.concat_arrays([tokenizer.encode(part) for part in slices(texts)] or [pa.array([], pa.list_(pa.int32()))])
+        ids, decoded = [pa.array([], pa.list_(pa.int32()))], [pa.array([], pa.string())]
+        for part in slices(texts):
+            ids.append(tokenizer.encode(part))
+            decoded.append(tokenizer.decode(ids[-1]))
+        return pa.StructArray.from_arrays([pa.concat_arrays(ids), pa.concat_arrays(decoded)], ["token_ids", "decoded"])
 
-    return F.arrow_udf(ids, ArrayType(IntegerType()))(text)
+    return F.arrow_udf(coded, CODED)(text)
 
 
 def decode(ids: Column, tokenizer_file: str) -> Column:
-    """The text that token ids stand for; null becomes an empty text."""
+    """The text that stored token ids stand for; null becomes an empty text."""
 
     def texts(lists: pa.Array) -> pa.Array:
         tokenizer = load_tokenizer(tokenizer_file)
@@ -252,6 +269,9 @@ def decode(ids: Column, tokenizer_file: str) -> Column:
 
 
 def encode_documents(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id_col, token_ids, decoded``: the tokens of each document and the text they give back."""
-    tokens = docs.select(F.col(id_col), encode(F.col(text_col), tokenizer_file).alias("token_ids"))
-    return tokens.select(id_col, "token_ids", decode(F.col("token_ids"), tokenizer_file).alias("decoded"))
+    """``id_col, token_ids, decoded``: the tokens of each document and the text they give back.
+
+    Every row gives one row, also where ids are null or repeated; null and empty texts have
+    no tokens.  An empty table gives an empty result, and other columns are ignored.
+    """
+    return docs.select(F.col(id_col), encode(F.col(text_col), tokenizer_file).alias("coded")).select(id_col, "coded.token_ids", "coded.decoded")

@@ -48,3 +48,19 @@ def test_round_trip_of_odd_rows(odd_docs):
 def test_no_rows(no_docs):
     assert bpe.encode_documents(no_docs, FILE).columns == ["doc_id", "token_ids", "decoded"]
     assert bpe.encode_documents(no_docs, FILE).count() == 0
+
+
+def test_each_text_is_encoded_once(odd_docs):
+    """One Python step with one function makes both the tokens and the decoded text."""
+    plan = bpe.encode_documents(odd_docs, FILE)._jdf.queryExecution().executedPlan().toString()
+    steps = [line for line in plan.splitlines() if "ArrowEvalPython" in line]
+    assert len(steps) == 1 and steps[0].count("coded(") == 1
+
+
+def test_forgetting_pieces_changes_no_token(library, monkeypatch):
+    monkeypatch.setattr(bpe, "KEPT_BYTES", 1000)
+    tokenizer = bpe.load_tokenizer.__wrapped__(FILE)
+    texts = [f"some words {i} and 漢字漢字漢字漢字漢字漢字漢字漢字{i}" for i in range(50)]
+    for text in texts:
+        assert tokenizer.encode(pa.array([text])).to_pylist() == [library.encode(text, add_special_tokens=False).ids]
+    assert tokenizer.held < 5000
