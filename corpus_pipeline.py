@@ -38,11 +38,9 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """``doc_id, token_ids, n_tokens``, and whether the tokens give the text back."""
-    text = F.coalesce("text", F.lit(""))
-    ids = docs.select("doc_id", text.alias("text"), bpe.encode(text, queries.tokenizer_file()).alias("token_ids"))
-    return ids.select(
-        "doc_id", "token_ids", F.size("token_ids").alias("n_tokens"), (bpe.decode(F.col("token_ids"), queries.tokenizer_file()) == F.col("text")).alias("restored")
-    )
+    coded = docs.select("doc_id", "text", bpe.encode(F.col("text"), queries.tokenizer_file()).alias("coded"))
+    restored = F.col("coded.decoded") == F.coalesce("text", F.lit(""))
+    return coded.select("doc_id", "coded.token_ids", F.size("coded.token_ids").alias("n_tokens"), restored.alias("restored"))
 
 
 STAGES = [
