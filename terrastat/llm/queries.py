@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terrastat.llm import bpe, decontamination, exact_dedup, language_id, line_dedup, near_dedup, secrets, shuffle_shards, toxicity, url_rules
+from terrastat.llm import bpe, decontamination, exact_dedup, language_id, line_dedup, near_dedup, secrets, sentence_pieces, shuffle_shards, toxicity, url_rules
 from terrastat.session import scratch_path
 from terrastat.sources.tables import read_table
 
@@ -57,9 +57,8 @@ def tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-def token_digests(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document encoded with the byte-level tokenizer and decoded again, as digests."""
-    coded = bpe.encode_documents(read_table(spark, folder, "documents"), tokenizer_file())
+def _digests(coded: DataFrame) -> DataFrame:
+    """Number and digests of the tokens of each document, and the digest of its decoded text."""
     return coded.select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
@@ -68,6 +67,17 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def token_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document encoded with the byte-level tokenizer and decoded again, as digests."""
+    return _digests(bpe.encode_documents(read_table(spark, folder, "documents"), tokenizer_file()))
+
+
+def piece_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document encoded with the SentencePiece model and decoded again, as digests."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return _digests(sentence_pieces.encode_documents(read_table(spark, folder, "documents"), model))
+
+
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Number and places of the secrets in every document."""
     found = secrets.find_secrets(read_table(spark, folder, "documents"))
