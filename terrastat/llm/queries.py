@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terrastat.llm import bpe, decontamination, exact_dedup, language_id, line_dedup, near_dedup, secrets, sentence_pieces, shuffle_shards, toxicity, url_rules
-from terrastat.session import scratch_path
+from terrastat.llm import bpe, decontamination, exact_dedup, filter_audit, language_id, line_dedup, near_dedup, secrets, sentence_pieces, shuffle_shards, toxicity, url_rules, vector_codes
+from terrastat.llm.staging import small_side
+from terrastat.session import scratch_path, staged
 from terrastat.sources.tables import read_table
 
 URL_RULES = """
@@ -127,3 +129,24 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def recurring_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines whose template recurs across documents."""
     return line_dedup.drop_recurring_lines(read_table(spark, folder, "documents"))
+
+
+def vector_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """The code of every embedding, with its error, that of its label and the codebooks' digest."""
+    coded, books = vector_codes.compress_vectors(read_table(spark, folder, "embeddings"), keep=["label"])
+    coded = staged(coded, "vector-codes")
+    errors = coded.groupBy("label").agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    joined = coded.alias("c").join(small_side(staged(errors, "label-errors")).alias("e"), F.col("c.label").eqNullSafe(F.col("e.label")))
+    return joined.select(
+        "vec_id",
+        F.array_join(F.transform("codes", lambda code: F.lpad(F.lower(F.hex(code)), 2, "0")), "").alias("code"),
+        "error",
+        "label_error",
+        F.lit(digest).alias("codebooks_sha256"),
+    )
+
+
+def filter_overlaps(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five filters removes from the documents in every order, by language."""
+    return filter_audit.audit_filters(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
