@@ -14,6 +14,7 @@ import heapq
 import json
 import re
 from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property, lru_cache
 
@@ -36,8 +37,8 @@ NOT_LATIN = re.compile("[^\\x00-\\u024f]|[\\x1c-\\x1f\\xb2\\xb3\\xb9\\xbc-\\xbe]
 SHORT = 32  # bytes of the longest piece that is merged in an array row
 KEPT_BYTES = 32 << 20  # about what a worker may hold for the pieces it remembers
 PIECE_BYTES = 150  # what a remembered piece takes besides its own bytes
-DECODED_TOGETHER = 1000  # texts
-CODED = "token_ids array<int>, decoded string"
+TOGETHER = 1 << 20  # bytes of text that are encoded at a time
+DECODED_TOGETHER = 1000  # lists of tokens
 NO_RANK = np.iinfo(np.int32).max
 
 
@@ -240,24 +241,6 @@ def load_tokenizer(path: str) -> Tokenizer:
     )
 
 
-def encode(text: Column, tokenizer_file: str) -> Column:
-    """Token ids of ``text`` and the text they give back, as ``token_ids, decoded``.
-
-    Both come from one pass over the texts.  Null and empty texts have no tokens and an
-    empty decoded text.
-    """
-
-    def coded(texts: pa.Array) -> pa.Array:
-        tokenizer = load_tokenizer(tokenizer_file)
-        ids, decoded = [pa.array([], pa.list_(pa.int32()))], [pa.array([], pa.string())]
-        for part in slices(texts):
-            ids.append(tokenizer.encode(part))
-            decoded.append(tokenizer.decode(ids[-1]))
-        return pa.StructArray.from_arrays([pa.concat_arrays(ids), pa.concat_arrays(decoded)], ["token_ids", "decoded"])
-
-    return F.arrow_udf(coded, CODED)(text)
-
-
 def decode(ids: Column, tokenizer_file: str) -> Column:
     """The text that stored token ids stand for; null becomes an empty text."""
 
@@ -269,9 +252,25 @@ def decode(ids: Column, tokenizer_file: str) -> Column:
 
 
 def encode_documents(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id_col, token_ids, decoded``: the tokens of each document and the text they give back.
+    """``id_col, token_ids, decoded, restored``: the tokens of each document, the text they
+    give back, and whether it equals the document's.
 
     Every row gives one row, also where ids are null or repeated; null and empty texts have
-    no tokens.  An empty table gives an empty result, and other columns are ignored.
+    no tokens and an empty decoded text.  An empty table gives an empty result, and other
+    columns are ignored.
     """
-    return docs.select(F.col(id_col), encode(F.col(text_col), tokenizer_file).alias("coded")).select(id_col, "coded.token_ids", "coded.decoded")
+
+    def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokenizer = load_tokenizer(tokenizer_file)
+        for batch in batches:
+            done = 0
+            for texts in slices(batch["text"], TOGETHER):
+                ids = tokenizer.encode(texts)
+                decoded = tokenizer.decode(ids)
+                restored = pc.equal(decoded, texts.fill_null(""))
+                yield pa.record_batch([batch["id"].slice(done, len(texts)), ids, decoded, restored], ["id", "token_ids", "decoded", "restored"])
+                done += len(texts)
+
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    id_type = rows.schema["id"].dataType.simpleString()
+    return rows.mapInArrow(coded, f"id {id_type}, token_ids array<int>, decoded string, restored boolean").withColumnRenamed("id", id_col)

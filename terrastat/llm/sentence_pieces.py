@@ -20,7 +20,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from terrastat.llm.bpe import gather
@@ -30,9 +30,9 @@ SPACE = "▁"  # stands for a space in the pieces
 NORMAL, UNKNOWN, CONTROL, BYTE = 1, 2, 3, 6  # kinds of pieces in a model file
 BPE = 2  # kind of model
 SHORT = 24  # characters of the longest part that is merged by repeated scans
+TOGETHER = 1 << 20  # bytes of text that are encoded at a time
 KEPT_BYTES = 32 << 20  # about what a worker may hold for the parts it remembers
 PART_BYTES = 200  # what a remembered part takes besides its own characters
-CODED = "token_ids array<int>, bounds array<int>, decoded string"
 
 
 def fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
@@ -362,31 +362,25 @@ def load_model(path: str) -> Model:
     return Model(pieces, kinds, scores, CharacterMap(rules[2]) if rules.get(2) else None, bool(rules.get(3, 1)), bool(rules.get(4, 1)))
 
 
-def encode(text: Column, model_file: str) -> Column:
-    """``token_ids, bounds, decoded`` of ``text``: its pieces, where each lies, and the text
-    they give back.
+def encode_documents(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``id_col, token_ids, bounds, decoded``: the pieces of each document, where each of them
+    lies, and the text they give back.
 
     Piece k stands for the bytes of the UTF-8 text from ``bounds[k]`` to ``bounds[k + 1]``.
-    Null and empty texts have no tokens, no bounds and an empty decoded text.
+    Every row gives one row, also where ids are null or repeated; null and empty texts have
+    no pieces, no bounds and an empty decoded text.  An empty table gives an empty result,
+    and other columns are ignored.
     """
 
-    def coded(texts: pa.Array) -> pa.Array:
+    def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = load_model(model_file)
-        ids, bounds, decoded = [pa.array([], pa.list_(pa.int32()))], [pa.array([], pa.list_(pa.int32()))], [pa.array([], pa.string())]
-        for part in slices(texts):
-            tokens, places = model.encode(part)
-            ids.append(tokens)
-            bounds.append(places)
-            decoded.append(model.decode(tokens))
-        return pa.StructArray.from_arrays([pa.concat_arrays(ids), pa.concat_arrays(bounds), pa.concat_arrays(decoded)], ["token_ids", "bounds", "decoded"])
-
-    return F.arrow_udf(coded, CODED)(text)
-
-
-def encode_documents(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id_col, token_ids, bounds, decoded`` for each document.
-
-    Every row gives one row, also where ids are null or repeated.  An empty table gives an
-    empty result, and other columns are ignored.
-    """
-    return docs.select(F.col(id_col), encode(F.col(text_col), model_file).alias("coded")).select(id_col, "coded.*")
+        for batch in batches:
+            done = 0
+            for texts in slices(batch["text"], TOGETHER):
+                ids, bounds = model.encode(texts)
+                yield pa.record_batch([batch["id"].slice(done, len(texts)), ids, bounds, model.decode(ids)], ["id", "token_ids", "bounds", "decoded"])
+                done += len(texts)
+
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    id_type = rows.schema["id"].dataType.simpleString()
+    return rows.mapInArrow(coded, f"id {id_type}, token_ids array<int>, bounds array<int>, decoded string").withColumnRenamed("id", id_col)

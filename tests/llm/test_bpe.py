@@ -42,19 +42,19 @@ def test_decoding_cut_characters(library):
 def test_round_trip_of_odd_rows(odd_docs):
     coded = bpe.encode_documents(odd_docs, FILE).join(odd_docs.select("doc_id", "text").distinct(), "doc_id")
     assert coded.where(F.col("decoded") != F.coalesce("text", F.lit(""))).count() == 0
+    assert coded.where("not restored").count() == 0
     assert coded.where("text is null or text = ''").agg(F.max(F.size("token_ids"))).first()[0] == 0
 
 
 def test_no_rows(no_docs):
-    assert bpe.encode_documents(no_docs, FILE).columns == ["doc_id", "token_ids", "decoded"]
+    assert bpe.encode_documents(no_docs, FILE).columns == ["doc_id", "token_ids", "decoded", "restored"]
     assert bpe.encode_documents(no_docs, FILE).count() == 0
 
 
 def test_each_text_is_encoded_once(odd_docs):
-    """One Python step with one function makes both the tokens and the decoded text."""
+    """One Python step makes both the tokens and the decoded text."""
     plan = bpe.encode_documents(odd_docs, FILE)._jdf.queryExecution().executedPlan().toString()
-    steps = [line for line in plan.splitlines() if "ArrowEvalPython" in line]
-    assert len(steps) == 1 and steps[0].count("coded(") == 1
+    assert plan.count("MapInArrow") == 1 and "EvalPython" not in plan
 
 
 def test_forgetting_pieces_changes_no_token(library, monkeypatch):
