@@ -38,9 +38,8 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """``doc_id, token_ids, n_tokens``, and whether the tokens give the text back."""
-    coded = docs.select("doc_id", "text", bpe.encode(F.col("text"), queries.tokenizer_file()).alias("coded"))
-    restored = F.col("coded.decoded") == F.coalesce("text", F.lit(""))
-    return coded.select("doc_id", "coded.token_ids", F.size("coded.token_ids").alias("n_tokens"), restored.alias("restored"))
+    coded = bpe.encode_documents(docs, queries.tokenizer_file())
+    return coded.select("doc_id", "token_ids", F.size("token_ids").alias("n_tokens"), "restored")
 
 
 STAGES = [
