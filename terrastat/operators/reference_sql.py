@@ -13,6 +13,8 @@ from importlib import resources
 _STRICT = {"strict_monthly_report", "priced_sales_strict"}
 # Queries whose steps read the transfer rows after the re-issue.
 _AFTER_RELEASE = {"report_after_release"}
+# Queries over the regional register.
+_REGISTER = {"merged_municipality_prices"}
 _RELEASE_ROWS = """release_rows AS (
     SELECT * FROM transfer_rows
     WHERE source_year NOT IN (SELECT DISTINCT source_year FROM revised_rows)
@@ -41,4 +43,6 @@ def reference_sql(name: str) -> str:
     body = _read(f"{name}.sql").replace("{priced}", priced)
     if name in _AFTER_RELEASE:
         chain = _RELEASE_ROWS + chain.replace("FROM transfer_rows", "FROM release_rows")
+    if name in _REGISTER:
+        chain, body = (text.replace("FROM transfer_rows", "FROM register_rows") for text in (chain, body))
     return f"WITH\n{chain},\n{stats}\n{body}"

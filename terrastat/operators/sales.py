@@ -20,7 +20,7 @@ instead of mixing values from different rows.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -104,12 +104,14 @@ def sale_rows(
     )
 
 
-def sale_type_groups(sales: DataFrame) -> DataFrame:
-    """One row per (sale, type code), null id and null code groups included."""
+def sale_type_groups(sales: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """One row per (sale, type code), null id and null code groups included.
+
+    ``extra`` columns of the first row are carried along."""
     return sales.groupBy(*K, "code_type_local").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.sum("surface_reelle_bati").alias("area"),
-        F.min(F.struct(*FIRST_ROW_FIELDS)).alias("first"),
+        F.min(F.struct(*FIRST_ROW_FIELDS, *[c for c in extra if c not in FIRST_ROW_FIELDS])).alias("first"),
     )
 
 
@@ -122,7 +124,7 @@ def sale_type_counts(sales: DataFrame) -> DataFrame:
     )
 
 
-def sale_summary(sales: DataFrame, min_rows: int = MULTITYPE_MIN_ROWS) -> DataFrame:
+def sale_summary(sales: DataFrame, min_rows: int = MULTITYPE_MIN_ROWS, extra: Sequence[str] = ()) -> DataFrame:
     """One row per sale group (rows without an id form one group per year).
 
     Columns: the sale key, ``n_rows`` (all its rows), ``n_types`` (type codes
@@ -130,7 +132,7 @@ def sale_summary(sales: DataFrame, min_rows: int = MULTITYPE_MIN_ROWS) -> DataFr
     codes), ``area`` (sum of the built areas, null when all are null) and
     ``first`` (its first row, whole).
     """
-    groups = sale_type_groups(sales)
+    groups = sale_type_groups(sales, extra)
     code = F.col("code_type_local")
     return groups.groupBy(*K).agg(
         F.sum("n_rows").alias("n_rows"),
@@ -173,8 +175,9 @@ def first_rows(summary: DataFrame) -> DataFrame:
     )
 
 
-def priced_from_summary(summary: DataFrame, strict: bool = False) -> DataFrame:
-    """Price per m2 of each sale that survives the exclusion and has a finite ratio."""
+def priced_from_summary(summary: DataFrame, strict: bool = False, extra: Sequence[str] = ()) -> DataFrame:
+    """Price per m2 of each sale that survives the exclusion and has a finite ratio, with
+    ``extra`` columns of its first row."""
     kept = summary.where(F.col("id_mutation").isNotNull() & ~excluded(summary, strict))
     area = F.coalesce(F.col("area"), F.lit(0.0))
     priced = kept.select(
@@ -183,19 +186,21 @@ def priced_from_summary(summary: DataFrame, strict: bool = False) -> DataFrame:
         *[F.col(f"first.{name}").alias(name) for name in FIRST_ROW_FIELDS[1:-1]],
         area.alias("surface_totale_mutation"),
         price_per_m2(F.col("first.valeur_fonciere"), area).alias("prix_m2"),
+        *[F.col(f"first.{name}").alias(name) for name in extra],
     )
-    return priced.where(F.col("prix_m2").isNotNull()).select(*PRICED_COLUMNS)
+    return priced.where(F.col("prix_m2").isNotNull()).select(*PRICED_COLUMNS, *extra)
 
 
-def priced_sales(sales: DataFrame, strict: bool = False, min_rows: int = MULTITYPE_MIN_ROWS) -> DataFrame:
-    """One priced row per sale, from sale rows (see ``sale_rows``).
+def priced_sales(sales: DataFrame, strict: bool = False, min_rows: int = MULTITYPE_MIN_ROWS, extra: Sequence[str] = ()) -> DataFrame:
+    """One priced row per sale, from sale rows (see ``sale_rows``), with ``extra`` columns of
+    its first row.
 
     The rows of a sale are brought together once; both aggregations of its
     summary then run in place.  Rows without an id are never priced and would
     all meet in one task, so they are left out first.
     """
     together = sales.where(F.col("id_mutation").isNotNull()).repartition(*K)
-    return priced_from_summary(sale_summary(together, min_rows), strict)
+    return priced_from_summary(sale_summary(together, min_rows, extra), strict, extra)
 
 
 def sale_funnel(summary: DataFrame, years: DataFrame) -> DataFrame:

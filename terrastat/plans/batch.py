@@ -1,7 +1,7 @@
 """Batch jobs over a folder of stored tables.
 
 Each function takes a session and the folder holding the parquet tables
-(``transfer_rows``, ``revised_rows``, ``transfer_lines``) and returns a lazy
+(``transfer_rows``, ``revised_rows``, ``transfer_lines``, ``register_rows``) and returns a lazy
 DataFrame; nothing is collected.  Jobs that store tables return what they stored.
 They are thin compositions of the operators, meant as the entry points a
 scheduler calls.
@@ -9,12 +9,15 @@ scheduler calls.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terrastat.operators import legacy as LEG
+from terrastat.operators import maturity as M
+from terrastat.operators import municipalities as MU
+from terrastat.operators import price_index as PI
 from terrastat.operators import prices as P
 from terrastat.operators import quality as Q
 from terrastat.operators import release as REL
@@ -25,11 +28,12 @@ from terrastat.sources import csv_lines as C
 from terrastat.schema import CSV_COLUMNS, REPORT_COLUMNS, REPORT_SCHEMA, REPORTED_TYPES, TRANSFER_SCHEMA
 from terrastat.sources import report_csv as RC
 from terrastat.sources.tables import read_table, read_transfers, read_years
-from terrastat.session import materialize, scratch_path
+from terrastat.session import materialize, scratch_path, staged
 from terrastat.plans import jobs as J
 
 TRANSFERS = "transfer_rows"
 REVISED = "revised_rows"
+REGISTER = "register_rows"
 LINES = "transfer_lines"
 TYPED_SCHEMA = "file_path string, line_no long, source_year int, " + ", ".join(f"{name} {kind}" for name, kind in CSV_COLUMNS)
 
@@ -241,13 +245,44 @@ def municipality_directory(spark: SparkSession, folder: str) -> DataFrame:
 
 def sale_price_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """Sales priced outside the 1st to 99th percentile of their department, month and type."""
-    return P.price_outliers(materialize(S.priced_sales(_sales(spark, folder))))
+    return P.price_outliers(staged(S.priced_sales(_sales(spark, folder)), "priced"))
 
 
 def yearly_price_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Twelve-month median prices of every area and type, against a year earlier."""
     transfers = _transfers(spark, folder)
-    return P.yearly_trend(materialize(S.priced_sales(S.sale_rows(transfers))), R.transfer_years(transfers))
+    return P.yearly_trend(staged(S.priced_sales(S.sale_rows(transfers)), "priced"), R.transfer_years(transfers))
+
+
+def report_price_ranges(spark: SparkSession, folder: str) -> DataFrame:
+    """Quartiles and a confidence range of the median for every price of the report."""
+    return P.price_ranges(staged(S.priced_sales(_sales(spark, folder)), "priced"))
+
+
+def report_maturity(spark: SparkSession, folder: str) -> DataFrame:
+    """National figures of every month as known 0 to 24 months after its end."""
+    transfers = _transfers(spark, folder)
+    return M.report_maturity(transfers, R.transfer_years(transfers))
+
+
+def _register_sales(spark: SparkSession, folder: str, extra: Sequence[str] = ()) -> DataFrame:
+    """Priced sales of the regional register, with further columns of their first rows."""
+    sales = S.sale_rows(read_table(spark, folder, REGISTER), extra=[c for c in extra if c != "row_ord"])
+    return staged(S.priced_sales(sales, extra=extra), "register-sales")
+
+
+def repeat_sales_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly price index per type from parcels of the register sold more than once."""
+    return PI.repeat_sales_index(_register_sales(spark, folder, ["id_parcelle", "row_ord"]))
+
+
+def merged_municipality_prices(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Yearly prices of the register's municipalities as they stand today.
+
+    The replaced codes, each with its current code, are written below ``out`` (``codes``)."""
+    path = f"{out or scratch_path(spark, 'municipalities')}/codes"
+    MU.replaced_codes(read_table(spark, folder, REGISTER)).write.mode("overwrite").parquet(path)
+    return MU.merged_prices(_register_sales(spark, folder), spark.read.parquet(path))
 
 
 def _revised(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,7 +8,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ("transfer_rows", "revised_rows", "transfer_lines")
+TABLES = ("transfer_rows", "revised_rows", "transfer_lines", "register_rows", "renumbered_rows")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
