@@ -132,7 +132,11 @@ def sale_summary(sales: DataFrame, min_rows: int = MULTITYPE_MIN_ROWS, extra: Se
     codes), ``area`` (sum of the built areas, null when all are null) and
     ``first`` (its first row, whole).
     """
-    groups = sale_type_groups(sales, extra)
+    return summary_of_groups(sale_type_groups(sales, extra), min_rows)
+
+
+def summary_of_groups(groups: DataFrame, min_rows: int = MULTITYPE_MIN_ROWS) -> DataFrame:
+    """The rows of ``sale_summary`` from those of ``sale_type_groups``."""
     code = F.col("code_type_local")
     return groups.groupBy(*K).agg(
         F.sum("n_rows").alias("n_rows"),

@@ -5,7 +5,7 @@ late; none is dropped.  All rows of a sale share their load time and arrive in
 the same micro-batch, so a batch can be priced on its own.  Each batch:
 
 1. stores its partial statistics: sale-row counts per level key and its priced
-   sales, partitioned by (file year, month, batch id);
+   sales, in runs that are merged as they pile up (see ``runs``);
 2. finds the report periods it touches (at most twelve per file year), plus
    every month of a file year seen for the first time, which needs its twelve
    national rows;
@@ -31,74 +31,60 @@ from terrastat.operators import sales as S
 from terrastat.operators.report import report_from_stats
 from terrastat.operators.stats import STAT_KEY, count_rows, month_spine, price_stats
 from terrastat.schema import REPORT_COLUMNS, REPORT_SCHEMA
+from terrastat.session import staged
+from terrastat.streaming.runs import RunStore
+
+PERIOD = ["source_year", "month"]
+COUNTS = "echelle_geo string, code_geo string, source_year int, month int, code_type_local int, nb_ventes long"
+PRICED = (
+    "source_year int, month int, code_departement string, code_commune string, code_section string, "
+    "code_type_local int, type_local string, prix_m2 double"
+)
 
 
 def _overwrite(df: DataFrame, path: str, *partition_cols: str) -> None:
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_cols).parquet(path)
 
 
-def _stored(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception as exc:  # the store does not exist before the first batch
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return None
-        raise
+def _stores(spark: SparkSession, store: str) -> tuple[RunStore, RunStore]:
+    """Sale-row counts per level key, and priced sales; both divided by report period."""
+
+    def add_up(counts: DataFrame) -> DataFrame:
+        return counts.groupBy(*STAT_KEY).agg(F.sum("nb_ventes").alias("nb_ventes"))
+
+    return RunStore(spark, f"{store}/counts", COUNTS, PERIOD, add_up), RunStore(spark, f"{store}/priced", PRICED, PERIOD)
 
 
 def _periods(df: DataFrame, periods: list[tuple[int, int]]) -> DataFrame:
-    cond = reduce(
-        lambda a, b: a | b,
-        [(F.col("source_year") == y) & (F.col("month") == m) for y, m in periods],
-    )
-    return df.where(cond)
+    return df.where(reduce(lambda a, b: a | b, [(F.col("source_year") == y) & (F.col("month") == m) for y, m in periods]))
 
 
 def report_batch(batch: DataFrame, batch_id: int, store: str) -> None:
     """Fold one micro-batch of transfer rows into the stored report."""
     spark = batch.sparkSession
-    counts_path, priced_path = f"{store}/counts", f"{store}/priced"
-    report_path, updates_path = f"{store}/report", f"{store}/updates"
-
-    sales = S.sale_rows(batch).persist()
-    try:
-        counts = count_rows(sales).withColumn("batch_id", F.lit(batch_id)).persist()
-        priced = S.priced_sales(sales).where(F.col("month").between(1, 12)).withColumn("batch_id", F.lit(batch_id))
-        touched = {(r[0], r[1]) for r in counts.select("source_year", "month").distinct().collect()}
-        batch_years = {r[0] for r in batch.select("source_year").distinct().collect()}
-
-        seen = _stored(spark, counts_path)
-        known = set()
-        if seen is not None:
-            known = {r[0] for r in seen.where(F.col("batch_id") != batch_id).select("source_year").distinct().collect()}
-        touched |= {(y, m) for y in batch_years - known for m in range(1, 13)}
-
-        _overwrite(counts, counts_path, "source_year", "month", "batch_id")
-        _overwrite(priced, priced_path, "source_year", "month", "batch_id")
-    finally:
-        sales.unpersist()
-        counts.unpersist()
+    counts, priced = _stores(spark, store)
+    sales = S.sale_rows(batch)
+    own_counts = staged(count_rows(sales), "batch-counts")
+    counts.add(own_counts, batch_id)
+    priced.add(S.priced_sales(sales).where(F.col("month").between(1, 12)), batch_id)
+
+    touched = {(r[0], r[1]) for r in own_counts.select("source_year", "month").distinct().collect()}
+    known = {r[0] for r in counts.read(batch_id - 1).select("source_year").distinct().collect()}
+    new_years = {r[0] for r in batch.select("source_year").distinct().collect()} - known
+    touched |= {(y, m) for y in new_years for m in range(1, 13)}
     if not touched:
         return
 
     periods = sorted(touched)
-    stored_counts = _periods(spark.read.parquet(counts_path), periods) if _stored(spark, counts_path) is not None else None
-    period_years = spark.createDataFrame([(y,) for y in sorted({y for y, _ in periods})], "source_year int")
-    spine = _periods(month_spine(period_years), periods).select(
+    years = spark.createDataFrame([(y,) for y in sorted({y for y, _ in periods})], "source_year int")
+    spine = _periods(month_spine(years), periods).select(
         F.lit("nation").alias("echelle_geo"), F.lit("all").alias("code_geo"), "source_year", "month", "code_type_local", F.lit(0).cast("long").alias("nb_ventes")
     )
-    parts = spine if stored_counts is None else stored_counts.select(*STAT_KEY, "nb_ventes").unionByName(spine)
-    summed = parts.groupBy(*STAT_KEY).agg(F.sum("nb_ventes").cast("long").alias("nb_ventes"))
-    stored_priced = _stored(spark, priced_path)
-    if stored_priced is None:
-        stored_priced = spark.createDataFrame([], priced.schema).drop("batch_id")
-    prices = price_stats(_periods(stored_priced, periods))
-    report = report_from_stats(summed.join(prices, STAT_KEY, "left")).persist()
-    try:
-        _overwrite(report, report_path, "annee_mois")
-        _overwrite(report.withColumn("batch_id", F.lit(batch_id)), updates_path, "batch_id")
-    finally:
-        report.unpersist()
+    summed = _periods(counts.read(batch_id), periods).unionByName(spine).groupBy(*STAT_KEY).agg(F.sum("nb_ventes").alias("nb_ventes"))
+    prices = price_stats(_periods(priced.read(batch_id), periods))
+    report = staged(report_from_stats(summed.join(prices, STAT_KEY, "left")), "batch-report")
+    _overwrite(report, f"{store}/report", "annee_mois")
+    _overwrite(report.withColumn("batch_id", F.lit(batch_id)), f"{store}/updates", "batch_id")
 
 
 def start_report_stream(
