@@ -18,6 +18,7 @@ from terrastat.operators import legacy as LEG
 from terrastat.operators import maturity as M
 from terrastat.operators import municipalities as MU
 from terrastat.operators import price_index as PI
+from terrastat.operators import price_levels as PL
 from terrastat.operators import prices as P
 from terrastat.operators import quality as Q
 from terrastat.operators import release as REL
@@ -285,6 +286,12 @@ def merged_municipality_prices(spark: SparkSession, folder: str, out: str | None
     return MU.merged_prices(_register_sales(spark, folder), spark.read.parquet(path))
 
 
+def section_price_estimates(spark: SparkSession, folder: str) -> DataFrame:
+    """Typical price of every section of the register, leaning on its municipality."""
+    latest = read_table(spark, folder, REGISTER).agg(F.max("source_year")).first()[0]
+    return PL.section_estimates(_register_sales(spark, folder), latest)
+
+
 def _revised(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, REVISED)
 
