@@ -28,7 +28,7 @@ from terrastat.operators import sales as S
 from terrastat.operators.report import report_sort_keys, transfer_years
 from terrastat.operators.stats import level_statistics
 from terrastat.schema import GEO_LEVELS, NATION, REPORTED_TYPES, STAT_PREFIXES, TYPE_SLUGS
-from terrastat.session import materialize
+from terrastat.session import staged
 from terrastat.sources.report_csv import whole_number
 from terrastat.sources.text import numbered_lines
 
@@ -99,7 +99,7 @@ def _column_order(counted: dict, priced: dict, national: dict[tuple[int, int], s
 def legacy_report(transfers: DataFrame) -> DataFrame:
     """The monthly report with label-derived statistics columns (still typed)."""
     sales = S.sale_rows(transfers)
-    priced = materialize(S.priced_sales(sales))
+    priced = staged(S.priced_sales(sales), "priced-sales")
     years = transfer_years(transfers)
     counted_labels, priced_labels = _labels_by_month(sales), _labels_by_month(priced)
     picked = {(r.source_year, r.code_type_local): r.slug for r in Q.label_slug_columns(Q.type_dictionary(transfers)).collect()}
@@ -123,7 +123,7 @@ def legacy_report(transfers: DataFrame) -> DataFrame:
     cells = {prefix + slug: F.max(F.when(F.col("slug") == slug, F.col(field))) for prefix, field in zip(STAT_PREFIXES, _FIELDS) for slug in {*slugs, *national.values()}}
     wide = long.groupBy("echelle_geo", "code_geo", "source_year", "month").agg(F.count("moy_prix_m2").alias("_means"), *[cells[c].alias(c) for c in columns if c in cells])
     kept = wide.where((F.col("echelle_geo") == NATION[0]) | (F.col("_means") > 0))
-    return materialize(kept.withColumn("annee_mois", period_label("source_year", "month")).select(*columns))
+    return staged(kept.withColumn("annee_mois", period_label("source_year", "month")).select(*columns), "report-rows")
 
 
 def float_text(value: F.Column) -> F.Column:

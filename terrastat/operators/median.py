@@ -33,7 +33,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from terrastat.session import materialize
+from terrastat.session import staged
 
 COARSE_STEPS = 4096
 SMALL_GROUP_LIMIT = 100_000
@@ -99,7 +99,7 @@ def median_stats(df: DataFrame, keys: Sequence[str], value: str, small_group_lim
     """
     k = list(keys)
     vals = df.select(*k, F.col(value).cast("double").alias(_V)).where(F.col(_V).isNotNull() & ~F.isnan(_V))
-    totals = materialize(vals.groupBy(*k).agg(F.count(F.lit(1)).alias("n"), F.avg(_V).alias("mean")))
+    totals = staged(vals.groupBy(*k).agg(F.count(F.lit(1)).alias("n"), F.avg(_V).alias("mean")), "group-totals")
     large = totals.where(F.col("n") > small_group_limit).select(*k)
     n_large = large.count()
     if n_large == 0:

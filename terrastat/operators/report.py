@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from terrastat.functions import period_label
 from terrastat.operators import sales as S
 from terrastat.operators.stats import level_statistics
-from terrastat.session import materialize
+from terrastat.session import staged
 from terrastat.schema import (
     GEO_LEVELS,
     LEVEL_RANK,
@@ -79,7 +79,7 @@ def monthly_report(
     written once to the checkpoint folder when one is configured.
     """
     sales = S.sale_rows(transfers, natures, order_col)
-    priced = materialize(S.priced_sales(sales, strict=strict))
+    priced = staged(S.priced_sales(sales, strict=strict), "priced-sales")
     stats = level_statistics(sales, priced, transfer_years(transfers), levels, True, tuple(types), approximate)
     return report_from_stats(stats)
 

@@ -29,7 +29,7 @@ from terrastat.sources import csv_lines as C
 from terrastat.schema import CSV_COLUMNS, REPORT_COLUMNS, REPORT_SCHEMA, REPORTED_TYPES, TRANSFER_SCHEMA
 from terrastat.sources import report_csv as RC
 from terrastat.sources.tables import read_table, read_transfers, read_years
-from terrastat.session import materialize, scratch_path, staged
+from terrastat.session import scratch_path, staged
 from terrastat.plans import jobs as J
 
 TRANSFERS = "transfer_rows"
@@ -96,19 +96,19 @@ def sale_pricing_status(spark: SparkSession, folder: str) -> DataFrame:
 def area_type_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Statistics per level key below the nation."""
     sales = _sales(spark, folder)
-    return ST.area_type_stats(sales, materialize(S.priced_sales(sales)))
+    return ST.area_type_stats(sales, staged(S.priced_sales(sales), "priced-sales"))
 
 
 def national_monthly_stats(spark: SparkSession, folder: str) -> DataFrame:
     """National statistics, every month present."""
     transfers = _transfers(spark, folder)
     sales = S.sale_rows(transfers)
-    return ST.national_monthly_stats(sales, materialize(S.priced_sales(sales)), R.transfer_years(transfers))
+    return ST.national_monthly_stats(sales, staged(S.priced_sales(sales), "priced-sales"), R.transfer_years(transfers))
 
 
 def department_median_price(spark: SparkSession, folder: str) -> DataFrame:
     """Exact median price per m2 per department, month and type."""
-    return ST.department_median_price(materialize(S.priced_sales(_sales(spark, folder))))
+    return ST.department_median_price(staged(S.priced_sales(_sales(spark, folder)), "priced-sales"))
 
 
 def publish_report(spark: SparkSession, report: DataFrame, out: str) -> DataFrame:

@@ -36,9 +36,9 @@ def _replace_years(df: DataFrame, path: str, years: Iterable[int | None]) -> Non
     """Replace the partitions of ``years`` in the table at ``path`` by the rows of ``df``.
 
     A dynamic overwrite leaves the partition of a year without new rows as it was,
-    so such a year gets an empty file instead.
+    so such a year gets an empty file instead.  ``df`` is read twice, the second time only
+    for its file years.
     """
-    df = staged(df, "years")
     _overwrite_partitions(df, path, "source_year")
     filled = {r[0] for r in df.select("source_year").distinct().collect()}
     for year in sorted(set(years) - filled, key=str):

@@ -71,21 +71,14 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return None
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and continue from the copy.
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a parquet table to the shared checkpoint folder and continue from there.
 
-    This cuts the lineage: later stages (and their retries after an executor
-    loss) read the written copy instead of recomputing the shuffles above it,
-    and plans built on it stay small.  A cluster session without a checkpoint
-    folder is an error.
+    This cuts the lineage: later stages, and their retries after an executor loss, read the
+    written table instead of computing everything above it again.  They read only the columns
+    they need, and the planner knows the table's size, so it can broadcast a small one without
+    first shuffling what it joins.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
-def staged(df: DataFrame, name: str) -> DataFrame:
-    """Like ``materialize``, but as a parquet table, whose size the planner knows:
-    it can then broadcast a small table without first shuffling what it joins."""
     path = scratch_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
