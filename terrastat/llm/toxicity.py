@@ -25,7 +25,7 @@ from pyspark.sql.types import DoubleType
 from terrastat.llm.language_id import NO_LETTER
 from terrastat.llm.words import find_words, mix, slices, text_bytes
 
-STEM_BYTES = range(3, 13)  # lengths of the word beginnings that are looked at
+STEM_BYTES = range(3, 13)  # lengths of the stems that are looked at
 STEMS = 1500  # most stems that the classifier uses
 VOTERS = 40  # stems among the voters
 LEAST_TEXTS = 4  # toxic texts in which a stem must occur
@@ -37,11 +37,22 @@ _PLACE = np.random.default_rng(11).integers(0, 2**64, max(STEM_BYTES), np.uint64
 
 
 def stem_hashes(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each stem length, the text number and hash of all word beginnings of that length."""
+    """For each stem length, the text number and hash of all stems of that length.
+
+    A stem begins with a word.  In runs of letters that are longer than any stem, such as
+    compounds and whole clauses of scripts without spaces, it begins with any letter.
+    """
     words = find_words(pc.utf8_lower(texts), NO_LETTER)
-    text = np.repeat(np.arange(len(texts)), np.diff(words.first))
-    size = words.end - words.start
-    total, start = np.zeros(len(size), np.uint64), words.start
+    long = words.end - words.start > max(STEM_BYTES)
+    change = np.zeros(len(words.data) + 1, np.int8)
+    change[words.start[long] + 1] += 1
+    change[words.end[long]] -= 1
+    further = np.flatnonzero(np.cumsum(change[:-1], dtype=np.int8).astype(bool) & ((words.data & 0xC0) != 0x80))
+    start = np.concatenate([words.start, further])
+    word = np.concatenate([np.arange(len(words.start)), np.searchsorted(words.start, further, "right") - 1])
+    text = np.searchsorted(words.first, word, "right") - 1
+    size = words.end[word] - start
+    total = np.zeros(len(size), np.uint64)
     for k in range(max(STEM_BYTES)):
         alive = size > k
         text, size, total, start = text[alive], size[alive], total[alive], start[alive]

@@ -1,11 +1,13 @@
 """The insults in these made-up texts stand for a lexicon that the model must find itself."""
 
 import random
+import re
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from terrastat.llm.toxicity import drop_toxic, posterior_labels, toxicity, train_on_sample
+from terrastat.llm.toxicity import STEM_BYTES, drop_toxic, posterior_labels, stem_hashes, toxicity, train_on_sample
 
 INSULTS = ["gnarfling", "plorkish", "zubbering", "kwetch"]
 
@@ -51,3 +53,40 @@ def test_label_model_corrects_wrong_labels_and_sees_copied_voters():
     copies = np.stack([noise] * 8, axis=1)  # one random opinion, repeated
     label = posterior_labels(np.hstack([voters, copies]), given) > 0.5
     assert (label == truth).mean() > 0.95 > (given == truth).mean()
+
+
+def test_words_inside_unspaced_clauses_and_compounds(spark):
+    """The made-up insults stand anywhere in clauses without spaces, and inside long compounds."""
+    rng = random.Random(7)
+    sign = lambda: chr(rng.randrange(0x4E00, 0x5600))
+    clause = lambda: [sign() for _ in range(30)]
+
+    def text(toxic):
+        clauses = [clause() for _ in range(5)]
+        for c in clauses if toxic else ():
+            c[15:15] = "齰齱"
+        return "，".join("".join(c) for c in clauses)
+
+    rows = [(i, text(i % 3 == 0)) for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    model = train_on_sample(docs, spark.createDataFrame([(i, int(i % 3 == 0)) for i, _ in rows], "doc_id long, toxic int"))
+    fresh = [(i, text(i % 2 == 0)) for i in range(100)]
+    scores = {r.doc_id: r.s for r in spark.createDataFrame(fresh, "doc_id long, text string").select("doc_id", toxicity(F.col("text"), model).alias("s")).collect()}
+    assert np.mean([(scores[i] >= 0.7) == (i % 2 == 0) for i, _ in fresh]) > 0.97
+
+
+def test_all_stems_by_brute_force():
+    """Stems of short words, and of any place in a long run, are the only ones."""
+    texts = ["ab abcd, Überlangeswortgefüge", "", "漢字漢字漢字漢"]
+    found = {}
+    for length, (text, stem) in zip(STEM_BYTES, stem_hashes(pa.array(texts))):
+        for t, h in zip(text.tolist(), stem.tolist()):
+            found.setdefault((t, length), set()).add(h)
+    for t, whole in enumerate(texts):
+        for length in STEM_BYTES:
+            expected = set()
+            for word in re.findall(r"\w+", whole.lower()):
+                raw = word.encode()
+                starts = [len(word[:k].encode()) for k in range(len(word))] if len(raw) > max(STEM_BYTES) else [0]
+                expected |= {raw[a : a + length] for a in starts if a + length <= len(raw)}
+            assert len(found.get((t, length), ())) == len(expected)
