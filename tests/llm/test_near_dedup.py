@@ -62,6 +62,27 @@ def test_many_tasks_keep_every_link(spark, monkeypatch, crowd):
     assert {r.component_id for r in found.collect()} == {0}
 
 
+@pytest.mark.parametrize("limit", [near_dedup.CROWD, 100])
+def test_documents_of_one_template(spark, monkeypatch, limit):
+    """Records that all resemble each other; only edited copies of the same record are linked."""
+    monkeypatch.setattr(near_dedup, "CROWD", limit)
+    rng = random.Random(9)
+    template = [f"field{i}" for i in range(120)]
+    rows = []
+    for record in range(200):
+        own = list(template)
+        for at in rng.sample(range(0, 120, 20), 3):
+            own[at : at + 3] = [f"r{record}p{at}q{k}" for k in range(3)]
+        for copy in range(4):
+            words = list(own)
+            for at in rng.sample(range(120), copy % 3):
+                words[at] = f"edit{len(rows)}x{at}"
+            rows.append((len(rows), " ".join(words)))
+    rng.shuffle(rows)
+    found = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found.collect()} == expected(rows)
+
+
 def test_odd_rows(odd_docs):
     rows = {(r.doc_id, r.n_shingles, r.component_id, r.kept) for r in near_duplicate_groups(odd_docs).collect()}
     assert rows == {
