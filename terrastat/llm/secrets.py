@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -40,10 +41,14 @@ CLASSES = (
 ALLOWED = (
     re.compile(r"[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}\Z"),  # UUID
     re.compile(r".*(EXAMPLE|example|placeholder)"),  # shown in manuals
-    re.compile(r"\d{4}-\d\d-\d\d"),  # begins with a date
+    re.compile(r"\d{4}-\d\d-\d\d[T_-]?[0-9-]*Z?\Z"),  # date and time
     # words and numbers, as in the path of a page
     re.compile(r"[+/_=-]*(?:(?:[A-Z]?[a-z]+|[A-Z]+)[0-9]{0,4}|[0-9]+)(?:[+/_=-]+(?:(?:[A-Z]?[a-z]+|[A-Z]+)[0-9]{0,4}|[0-9]+))*[+/_=-]*\Z"),
 )
+# Words of names such as class paths, and the share of letters and digits in them from which
+# a string is a name.  Of random keys of letters and digits, about one in 100 reaches it.
+NAME_WORD = re.compile(r"[A-Z][a-z]{2,}|[a-z]{3,}")
+NAME_SHARE = 0.75
 _SHARE = [0.0, *(n * math.log2(n) for n in range(1, WINDOW + 1))]
 
 Span = tuple[str, int, int]
@@ -67,6 +72,24 @@ def random_stretch(candidate: str, limit: float) -> tuple[int, int] | None:
     return None if first < 0 else (first, last)
 
 
+def is_name(candidate: str) -> bool:
+    """Whether a string in both cases is made of words, like ``parseHeader2FromStream``."""
+    if candidate.islower() or candidate.isupper():
+        return False
+    return sum(map(len, NAME_WORD.findall(candidate))) >= NAME_SHARE * sum(map(str.isalnum, candidate))
+
+
+def _outside(start: int, end: int, spans: list[Span]) -> Iterator[tuple[int, int]]:
+    """The parts of ``start:end`` that no span (ordered by start) covers."""
+    for _, a, b in spans:
+        if a < end and start < b:
+            if start < a:
+                yield start, a
+            start = b
+    if start < end:
+        yield start, end
+
+
 def secret_spans(text: str) -> list[Span]:
     """``(kind, start, end)`` of all secrets in code points, by start and then kind."""
     found = [
@@ -79,13 +102,11 @@ def secret_spans(text: str) -> list[Span]:
     fixed = sorted(found, key=lambda s: s[1])
     for m in CANDIDATE.finditer(text):
         limit = next((bits for kind, bits in CLASSES if kind.match(m[0])), None)
-        if limit is None or any(a.match(m[0]) for a in ALLOWED):
+        if limit is None or any(a.match(m[0]) for a in ALLOWED) or is_name(m[0]):
             continue
-        stretch = random_stretch(m[0], limit)
-        if stretch:
-            start, end = m.start() + stretch[0], m.start() + stretch[1]
-            if not any(a < end and start < b for _, a, b in fixed):
-                found.append(("entropy", start, end))
+        for start, end in _outside(m.start(), m.end(), fixed):
+            if stretch := random_stretch(text[start:end], limit):
+                found.append(("entropy", start + stretch[0], start + stretch[1]))
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
@@ -98,8 +119,8 @@ def _spans(texts: pa.Array) -> pa.Array:
 def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id_col, secrets``: for every row the array of its secrets (``kind, start, end``).
 
-    Kinds are ``assign``, ``access``, ``hex`` and ``entropy``; a random-looking string that
-    touches one of the first three is not listed again.  Null and empty texts have an empty
+    Kinds are ``assign``, ``access``, ``hex`` and ``entropy``; of a random-looking string, only
+    the part outside the first three is listed.  Null and empty texts have an empty
     array.  Other columns are ignored.
     """
     return docs.select(F.col(id_col), _spans(F.col(text_col)).alias("secrets"))
