@@ -1,24 +1,26 @@
 """Drop lines that recur across documents, with DataFrame operations only.
 
 Lines are sorted into a tree of fixed depth: first by their number of tokens, then by their
-leading tokens, with numbers already masked.  Inside a leaf, a token that several lines
-have at the same place belongs to the template; the others are variable fields.  Lines
-that differ only in such fields share a template, and a template that occurs in enough
-documents is boilerplate: its lines stay in the first document and go from the others.
+leading tokens, with numbers already masked.  A line's template is the seven tenths of its
+tokens that most lines of the leaf have at the same place; the others are variable fields.
+A template that occurs in enough documents is boilerplate: its lines stay in the first
+document and go from the others.
+
+Lines of fewer than eight tokens say too little to tell a field from content.  They are
+compared whole, with numbers masked, and must recur in more documents.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from terrastat.llm.staging import small_side
 from terrastat.session import staged
 
 DEPTH = 4  # leading tokens that lead to a leaf
-SUPPORT = 3  # different lines that must share a token at one place
-LEAST_FIXED = 0.7  # share of its tokens that a template must fix
-SHORT_TOKENS = 8  # shorter lines meet by chance and must recur more often
+FIXED_TENTHS = 7  # tenths of a line's tokens that its template fixes
+SHORT_TOKENS = 8  # shorter lines have no variable fields
 FIELD = "<*>"
 
 
@@ -37,24 +39,20 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 
 def _templates(lines: DataFrame, keys: DataFrame) -> DataFrame:
-    """``leaf, exact, template`` for the different lines that have variable fields."""
-    crowded = keys.select("leaf", "exact").distinct().groupBy("leaf").agg(F.count("*").alias("n")).where(F.col("n") >= SUPPORT).select("leaf")
+    """``leaf, exact, template`` for the different lines that share enough tokens with others."""
+    long = F.col("tokens") >= SHORT_TOKENS
+    crowded = keys.where(long).groupBy("leaf").agg(F.min("exact").alias("least"), F.max("exact").alias("most")).where("least <> most").select("leaf")
     crowded = staged(crowded, "leaves")
-    different = (
-        lines.where(F.col("tokens") > DEPTH).join(small_side(crowded), "leaf", "left_semi")
-        .select("leaf", F.xxhash64("line").alias("exact"), "line").distinct()
-    )
-    tokens = staged(different.select("leaf", "exact", F.posexplode(F.split("line", " ")).alias("at", "token")), "tokens")
-    fixed = tokens.groupBy("leaf", "at", "token").agg(F.count("*").alias("n")).where(F.col("n") >= SUPPORT).select("leaf", "at", "token", F.lit(True).alias("fixed"))
-    shaped = tokens.join(fixed, ["leaf", "at", "token"], "left").groupBy("leaf", "exact").agg(
-        F.count("fixed").alias("n_fixed"),
-        F.count("*").alias("n"),
-        # The hash of the fixed tokens and their places, added up, does not depend on order.
-        F.sum(F.when(F.col("fixed"), F.xxhash64("at", "token").cast("decimal(20,0)"))).alias("shape"),
-    )
-    return shaped.where((F.col("n_fixed") < F.col("n")) & (F.col("n_fixed") >= LEAST_FIXED * F.col("n"))).select(
-        "leaf", "exact", F.xxhash64("leaf", "shape").alias("template")
-    )
+    different = lines.where(long).join(small_side(crowded), "leaf", "left_semi").select("leaf", "tokens", F.xxhash64("line").alias("exact"), "line").distinct()
+    tokens = different.select("leaf", "tokens", "exact", F.posexplode(F.split("line", " ")).alias("at", "token"))
+    tokens = staged(tokens.select("leaf", "tokens", "exact", "at", F.xxhash64("at", "token").alias("token")), "tokens")
+    shared = tokens.groupBy("leaf", "token").agg(F.count("*").alias("n")).where("n > 1")
+    needed = F.ceil(F.col("tokens") * FIXED_TENTHS / 10)
+    commonest = Window.partitionBy("leaf", "exact", "tokens").orderBy(F.desc("n"), "at")
+    fixed = tokens.join(shared, ["leaf", "token"]).withColumn("rank", F.row_number().over(commonest)).where(F.col("rank") <= needed)
+    # The hashes of the fixed tokens and their places, added up, do not depend on order.
+    shaped = fixed.groupBy("leaf", "exact", "tokens").agg(F.count("*").alias("n"), F.sum(F.col("token").cast("decimal(20,0)")).alias("shape"))
+    return shaped.where(F.col("n") == needed).select("leaf", "exact", F.xxhash64("leaf", "shape").alias("template"))
 
 
 def drop_recurring_lines(
@@ -64,7 +62,7 @@ def drop_recurring_lines(
 
     A template recurs when at least ``least_documents`` different documents have it, or
     ``least_documents_short`` for lines of fewer than eight tokens.  Its lines stay in the
-    document with the smallest id, so no content is lost.  Blank lines stay.  Rows that repeat
+    document with the smallest id.  Blank lines stay.  Rows that repeat
     id and text count as one document and get the same result.  Rows with a null id or text
     come back unchanged, with no dropped lines.  Other columns are ignored.
     """
@@ -83,7 +81,7 @@ def drop_recurring_lines(
         .where(F.col("documents") >= needed).select("template", "tokens", F.col("first.key").alias("first"))
     )
     dropped = (
-        placed.join(recurring, ["template", "tokens"]).where("key <> first")
+        placed.join(small_side(staged(recurring, "recurring")), ["template", "tokens"]).where("key <> first")
         .groupBy("key").agg(F.collect_set("place").alias("places"))  # at most one document's lines
     )
     split = F.split("text", "\n")
