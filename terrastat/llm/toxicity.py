@@ -6,14 +6,17 @@
    generative model with the true label as its hidden cause estimates how reliable each
    voter is, the given labels included, and which voters are correlated: each depends on
    the label and on the earlier voter with which it agrees most beyond the label.
-3. A linear classifier over all mined stems is trained on the model's posterior labels and
-   scores whole texts.
+3. A linear classifier over all mined stems is trained on the model's posterior labels,
+   averaged with the given ones, so that the voters can weaken a label but not erase it.
+4. Its scores are scaled to probabilities by texts that took no part in the training: on
+   these a classifier finds fewer of its stems, and is surer or less sure than it should be.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +35,9 @@ LEAST_TEXTS = 4  # toxic texts in which a stem must occur
 LEAST_RATIO = 4.0  # how much more frequent it must be in them
 ROUNDS = 10
 PENALTY = 2e-5
+FOLDS = 3  # parts of the sample that are scored by a model of the others
+LEAST_SCALED = 100  # texts of either label from which scores can be scaled
+FAR = 6.0  # log odds beyond which a text says no more about the scale
 
 _PLACE = np.random.default_rng(11).integers(0, 2**64, max(STEM_BYTES), np.uint64) | np.uint64(1)
 
@@ -94,10 +100,13 @@ class ToxicityModel:
             found.append((text * len(self.stems) + at)[self.stems[at] == stem])
         return np.divmod(np.unique(np.concatenate(found)), max(len(self.stems), 1))
 
+    def log_odds(self, texts: pa.Array) -> np.ndarray:
+        text, stem = self.present(texts)
+        return self.bias + np.bincount(text, self.weights[stem], len(texts))
+
     def score(self, texts: pa.Array) -> np.ndarray:
         """Probability that each text is toxic."""
-        text, stem = self.present(texts)
-        return _sigmoid(self.bias + np.bincount(text, self.weights[stem], len(texts)))
+        return _sigmoid(self.log_odds(texts))
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -161,8 +170,38 @@ def posterior_labels(votes: np.ndarray, given: np.ndarray) -> np.ndarray:
     return label
 
 
+def scale(log_odds: np.ndarray, toxic: np.ndarray, row_weight: np.ndarray) -> tuple[float, float]:
+    """Slope and shift that turn ``log_odds`` into those of the true share of toxic texts."""
+    # Platt's targets: no number of texts makes a label certain.
+    target = np.where(toxic, (toxic.sum() + 1) / (toxic.sum() + 2), 1 / ((~toxic).sum() + 2))
+    known = np.column_stack([np.clip(log_odds, -FAR, FAR), np.ones(len(log_odds))])
+    row_weight, line = row_weight / row_weight.sum(), np.array([1.0, 0.0])
+    for _ in range(60):
+        chance = _sigmoid(known @ line)
+        bend = (known * (row_weight * chance * (1 - chance))[:, None]).T @ known + 1e-6 * np.eye(2)
+        move = np.linalg.solve(bend, known.T @ (row_weight * (chance - target)))
+        line = line - move / max(1.0, np.abs(move).max() / 2)
+    return float(line[0]), float(line[1])
+
+
 def train(texts: pa.Array, toxic: np.ndarray, row_weight: np.ndarray) -> ToxicityModel:
-    """Fit the classifier; ``row_weight`` says how many rows of the corpus each text stands for."""
+    """Fit the classifier and scale its scores; ``row_weight`` says how many rows of the corpus
+    each text stands for."""
+    model = fit(texts, toxic, row_weight)
+    if min(toxic.sum(), (~toxic).sum()) < LEAST_SCALED:
+        return model
+    # Copies of a text share a part.
+    part = np.array([crc32(text.as_py().encode()) % FOLDS for text in texts])
+    unseen = np.zeros(len(texts))
+    for k in range(FOLDS):
+        others = fit(texts.filter(pa.array(part != k)), toxic[part != k], row_weight[part != k])
+        unseen[part == k] = np.concatenate([*(others.log_odds(piece) for piece in slices(texts.filter(pa.array(part == k)))), np.zeros(0)])
+    slope, shift = scale(unseen, toxic, row_weight)
+    return ToxicityModel(model.stems, slope * model.weights, slope * model.bias + shift) if slope > 0 else model
+
+
+def fit(texts: pa.Array, toxic: np.ndarray, row_weight: np.ndarray) -> ToxicityModel:
+    """The classifier with its scores as trained."""
     if not len(texts):
         return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), -5.0)
     stems = mine_stems(texts, toxic)
@@ -184,7 +223,7 @@ def train(texts: pa.Array, toxic: np.ndarray, row_weight: np.ndarray) -> Toxicit
         if len(lexicon) == VOTERS:
             break
     votes = np.hstack([present[:, lexicon], pattern_votes(texts)])
-    label = posterior_labels(votes, toxic)
+    label = (posterior_labels(votes, toxic) + toxic) / 2
 
     # Logistic regression with a quadratic penalty, by accelerated gradient steps.
     row, column = np.nonzero(present)

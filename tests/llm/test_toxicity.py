@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from terrastat.llm.toxicity import STEM_BYTES, drop_toxic, posterior_labels, stem_hashes, toxicity, train_on_sample
+from terrastat.llm.toxicity import STEM_BYTES, drop_toxic, posterior_labels, stem_hashes, toxicity, train, train_on_sample
 
 INSULTS = ["gnarfling", "plorkish", "zubbering", "kwetch"]
 
@@ -55,6 +55,23 @@ def test_label_model_corrects_wrong_labels_and_sees_copied_voters():
     assert (label == truth).mean() > 0.95 > (given == truth).mean()
 
 
+def test_texts_with_a_single_insult():
+    """Most made-up insults are rare, and one is enough: the other voters' silence is no acquittal."""
+    rng = random.Random(3)
+    word = lambda: "".join(rng.choice("aeioulmnrst") for _ in range(rng.randint(2, 8)))
+    insults = ["".join(rng.choice("bcdfghjkpqvwxz") for _ in range(7)) for _ in range(60)]
+
+    def sample(n):
+        toxic = np.array([rng.random() < 0.3 for _ in range(n)])
+        return pa.array([" ".join([word() for _ in range(30)] + rng.sample(insults, rng.choice([1, 1, 6])) * int(t)) for t in toxic]), toxic
+
+    texts, toxic = sample(3000)
+    model = train(texts, toxic, np.where(toxic, 1.0, 4.0))
+    fresh, truth = sample(1000)
+    found = model.score(fresh) >= 0.7
+    assert found[truth].mean() > 0.95 and found[~truth].mean() < 0.01
+
+
 def test_words_inside_unspaced_clauses_and_compounds(spark):
     """The made-up insults stand anywhere in clauses without spaces, and inside long compounds."""
     rng = random.Random(7)
