@@ -10,11 +10,17 @@ from pyspark.sql import functions as F
 from terrastat.functions import in_report_period, period_label, round_half_even
 from terrastat.operators.ranks import middle, middle_ranks, percentile, percentile_ranks, rank_values
 from terrastat.operators.stats import STAT_KEY, expand_levels
-from terrastat.schema import REPORTED_TYPES
-from terrastat.session import staged
+from terrastat.schema import REPORTED_TYPES, SALE_KEY
+from terrastat.session import staged, tasks_for
 
 GROUP = ["source_year", "month", "code_departement", "code_type_local"]
 MONTHS = range(1, 13)
+TASK_SALES = 100_000  # sales that one task repeats for their levels and years
+
+
+def _dealt(priced: DataFrame) -> DataFrame:
+    """``priced`` in parts of a bounded number of sales, for steps that make many rows of each."""
+    return priced.repartition(tasks_for(priced.sparkSession, priced.count(), TASK_SALES), *SALE_KEY)
 
 
 def price_outliers(priced: DataFrame, types: Iterable[int] = REPORTED_TYPES) -> DataFrame:
@@ -48,7 +54,7 @@ def price_ranges(priced: DataFrame) -> DataFrame:
     ranks = {"low_prix_m2": ("n_priced", low), "high_prix_m2": ("n_priced", lambda n: n + 1 - low(n))}
     for name, percent in quartiles.items():
         ranks |= percentile_ranks(name, "n_priced", percent)
-    found = rank_values(expand_levels(priced, ["prix_m2"]), STAT_KEY, "prix_m2", {"n_priced": F.lit(1)}, ranks)
+    found = rank_values(expand_levels(_dealt(priced), ["prix_m2"]), STAT_KEY, "prix_m2", {"n_priced": F.lit(1)}, ranks)
     return found.select(
         period_label("source_year", "month").alias("annee_mois"),
         "echelle_geo",
@@ -69,7 +75,7 @@ def yearly_trend(priced: DataFrame, years: DataFrame) -> DataFrame:
     year and the year before, so a sale is placed twice, not once for each of its windows.
     """
     place = ["echelle_geo", "code_geo", "code_type_local"]
-    rows = expand_levels(priced, ["prix_m2"]).select("*", F.explode(F.array("source_year", F.col("source_year") + 1)).alias("end_year"))
+    rows = expand_levels(_dealt(priced), ["prix_m2"]).select("*", F.explode(F.array("source_year", F.col("source_year") + 1)).alias("end_year"))
     same_year = F.col("end_year") == F.col("source_year")
     inside = {f"n{m}": F.when(same_year == (F.col("month") <= m), 1).otherwise(0) for m in MONTHS}
     ranks = {name: rank for m in MONTHS for name, rank in middle_ranks(f"median{m}", f"n{m}").items()}

@@ -7,6 +7,7 @@ is found without copying a row for each part it belongs to.
 No task holds a large group.  Groups of up to ``SMALL_GROUP_LIMIT`` rows are ordered whole,
 after one shuffle.  Larger ones are counted by buckets of their value first; the counts show
 which buckets hold the wanted ranks, and only the different values of those are ordered.
+The number of tasks follows that of the rows, so a larger table takes more tasks, not larger ones.
 """
 
 from __future__ import annotations
@@ -17,11 +18,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from terrastat.operators.median import LARGE_GROUP_BROADCAST_LIMIT, SMALL_GROUP_LIMIT, value_bucket
-from terrastat.session import staged
+from terrastat.session import staged, tasks_for
 
 # Counter that a rank belongs to, and the rank, from 1, as a function of the counter's total.
 Rank = tuple[str, Callable[[Column], Column]]
 
+TASK_ROWS = 250_000  # rows with all their counters that one task puts in order
+
 _V, _B = "_value", "_bucket"
 
 
@@ -63,14 +66,17 @@ def rank_values(
     k = list(keys)
     rows = df.select(*k, F.col(value).cast("double").alias(_V), *[c.cast("long").alias(name) for name, c in counters.items()])
     rows = rows.where(F.col(_V).isNotNull() & ~F.isnan(_V))
-    large = staged(rows.groupBy(*k).agg(F.count("*").alias("_n")).where(F.col("_n") > small_group_limit).select(*k), "large-groups")
-    n_large = large.count()
+    sizes = staged(rows.groupBy(*k).agg(F.count("*").alias("_n")), "group-sizes")
+    is_large = F.col("_n") > small_group_limit
+    n_large, in_large, in_small = sizes.agg(F.count_if(is_large), *[F.coalesce(F.sum(F.when(part, F.col("_n"))), F.lit(0)) for part in (is_large, ~is_large)]).first()
+    small_tasks, large_tasks = (tasks_for(df.sparkSession, n, TASK_ROWS) for n in (in_small, in_large))
     if not n_large:
-        return _small_groups(rows, k, counters, ranks)
+        return _small_groups(rows, k, counters, ranks, small_tasks)
+    large = sizes.where(is_large).select(*k)
     if n_large <= LARGE_GROUP_BROADCAST_LIMIT:
         large = F.broadcast(large)
-    small = _small_groups(rows.join(large, k, "left_anti"), k, counters, ranks)
-    return small.unionByName(_large_groups(rows.join(large, k, "left_semi"), k, counters, ranks))
+    small = _small_groups(rows.join(large, k, "left_anti"), k, counters, ranks, small_tasks)
+    return small.unionByName(_large_groups(rows.join(large, k, "left_semi"), k, counters, ranks, large_tasks))
 
 
 def _running(window: Window, frame: tuple[int, int], names: Sequence[str], suffix: str) -> list[Column]:
@@ -86,20 +92,20 @@ def _reached(ranks: dict[str, Rank]) -> list[Column]:
     return found
 
 
-def _small_groups(rows: DataFrame, k: list[str], counters: Sequence[str], ranks: dict[str, Rank]) -> DataFrame:
+def _small_groups(rows: DataFrame, k: list[str], counters: Sequence[str], ranks: dict[str, Rank], tasks: int) -> DataFrame:
     group = Window.partitionBy(*k)
     whole = (Window.unboundedPreceding, Window.unboundedFollowing)
     upto = (Window.unboundedPreceding, Window.currentRow)
-    placed = rows.select("*", *_running(group, whole, counters, "_total"), *_running(group.orderBy(_V), upto, counters, "_upto"))
+    placed = rows.repartition(tasks, *k).select("*", *_running(group, whole, counters, "_total"), *_running(group.orderBy(_V), upto, counters, "_upto"))
     return placed.groupBy(*k).agg(*[F.max(f"{name}_total").alias(name) for name in counters], *_reached(ranks))
 
 
-def _large_groups(rows: DataFrame, k: list[str], counters: Sequence[str], ranks: dict[str, Rank]) -> DataFrame:
+def _large_groups(rows: DataFrame, k: list[str], counters: Sequence[str], ranks: dict[str, Rank], tasks: int) -> DataFrame:
     # Equal values are added up before the shuffle: one of them may fill a third of a group.
     values = rows.groupBy(*k, value_bucket(F.col(_V)).alias(_B), _V).agg(*[F.sum(name).alias(name) for name in counters])
     values = staged(values, "values")
     group = Window.partitionBy(*k)
-    buckets = values.groupBy(*k, _B).agg(*[F.sum(name).alias(name) for name in counters])
+    buckets = values.repartition(tasks, *k, _B).groupBy(*k, _B).agg(*[F.sum(name).alias(name) for name in counters])
     buckets = buckets.select(
         "*",
         *_running(group, (Window.unboundedPreceding, Window.unboundedFollowing), counters, "_total"),

@@ -92,3 +92,11 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < parallelism:
         return df.repartition(parallelism)
     return df
+
+
+def tasks_for(spark: SparkSession, rows: int, rows_per_task: int) -> int:
+    """Tasks that take at most about ``rows_per_task`` of ``rows`` each, one for each core at least.
+
+    Adaptive execution sizes tasks by compressed bytes, which says little about the memory
+    that repetitive rows need."""
+    return max(spark.sparkContext.defaultParallelism, -(-rows // rows_per_task))

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from terrastat.operators import ranks as R
 from terrastat.operators.ranks import middle, middle_ranks, percentile, percentile_ranks, rank_values
 
 
@@ -26,3 +27,12 @@ def test_ranks_of_parts_equal_numpy(spark, limit):
             assert r[f"median{m}"] == (pytest.approx(np.median(values[m])) if len(values[m]) else None)
         assert (r.p1, r.p75) == pytest.approx(tuple(np.percentile(values[9], [1, 75])))
         assert r.third == (sorted(values[9])[2] if r.n > 2 else None) and r.none is None
+
+
+def test_more_rows_take_more_tasks(spark, monkeypatch):
+    """Tasks are cut by rows, not by bytes: these rows are few bytes once compressed."""
+    monkeypatch.setattr(R, "TASK_ROWS", 50)
+    rows = spark.range(5000).select((F.col("id") % 1000).alias("g"), (F.col("id") % 7 + F.col("id") % 1000).cast("double").alias("v"))
+    found = rank_values(rows, ["g"], "v", {"n": F.lit(1)}, middle_ranks("median", "n"))
+    assert found.rdd.getNumPartitions() == 100
+    assert found.where("n = 5").count() == 1000
